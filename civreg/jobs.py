@@ -17,7 +17,10 @@ from civreg.plans import audits, feed_views, readers, reports
 from civreg.plans import identity
 from civreg.plans import snapshot_loads as snap
 from civreg.plans.feed_loads import FEED_LOADS, LOAD_OUTPUT_COLUMNS
+from civreg.plans import batch
+from civreg.sources.storage import HistoryStore, fresh_work_dir
 from civreg.sources.tables import RegisterTables
+from civreg.streaming import feed_stream, ingest
 
 
 def _t(spark: SparkSession, folder: str) -> RegisterTables:
@@ -365,5 +368,119 @@ def late_message_report(spark, folder):
     return reports.late_message_report(_t(spark, folder).change_feed)
 
 
+# --- jobs that write the register ------------------------------------------------------
+
+def _store(spark, purpose: str) -> HistoryStore:
+    return HistoryStore(spark, fresh_work_dir(spark, purpose))
+
+
+def land_change_feed(spark, folder):
+    """Land the feed into a typed table (rejects beside it) and return the landed rows."""
+    t = _t(spark, folder)
+    store = _store(spark, "landing")
+    batch.land_feed(store, t.change_feed, batch.batch_id_of(t.change_feed, "feed"))
+    return spark.read.parquet(store.path("feed")).select(*batch.LANDED_SCHEMA.fieldNames())
+
+
+def process_feed_batch(spark, folder):
+    t = _t(spark, folder)
+    store = _store(spark, "feed-batch")
+    return batch.process_feed_batch(spark, store, t.change_feed, t.crosswalk).to_frame(spark)
+
+
+def process_snapshot_year(spark, folder, year: int = 2014):
+    t = _t(spark, folder)
+    store = _store(spark, "snapshot-year")
+    return batch.process_snapshot_year(spark, store, t.snapshots, t.crosswalk, year).to_frame(spark)
+
+
+def rerun_adds_nothing(spark, folder):
+    t = _t(spark, folder)
+    return batch.rerun_adds_nothing(spark, t.change_feed, t.crosswalk)
+
+
+def merge_late_birth_messages(spark, folder):
+    t = _t(spark, folder)
+    return batch.merge_late_messages(spark, t.change_feed, t.crosswalk, "birth").select(
+        "person_id", "seq", "born_on", "notified_at")
+
+
+def merge_late_sex_messages(spark, folder):
+    t = _t(spark, folder)
+    return batch.merge_late_messages(spark, t.change_feed, t.crosswalk, "sex").select(
+        "person_id", "seq", "type_id", "notified_at")
+
+
+def registration_history_from_baseline(spark, folder):
+    t = _t(spark, folder)
+    return batch.registration_history_from_baseline(t.snapshots, t.crosswalk, t.change_feed)
+
+
+def reconcile_snapshot_with_feed(spark, folder):
+    t = _t(spark, folder)
+    return batch.reconcile_snapshot_with_feed(t.snapshots, t.crosswalk, _history(t, "registration"))
+
+
+def register_quality_report(spark, folder):
+    """Run every audit, write each one's violations and return the per-(audit, rule) summary."""
+    t = _t(spark, folder)
+    hist = feed_histories(t)
+    results = {
+        "audit_references": audits.audit_references(t.crosswalk, t.deletions),
+        "audit_unique_keys": audits.audit_unique_keys({"crosswalk": t.crosswalk, "deletions": t.deletions}),
+        "audit_required_fields": audits.audit_required_fields(hist),
+        "audit_history_order": audits.audit_history_order(hist["address"], t.change_feed, t.crosswalk),
+        "audit_temporal_consistency": audits.audit_temporal_consistency(hist),
+        "audit_redundancy": audits.audit_redundancy(hist),
+        "audit_deletion_status": audits.audit_deletion_status(t.deletions),
+        "audit_registration_chain": audits.audit_registration_chain(hist["registration"]),
+        "audit_migration_alternation": audits.audit_migration_alternation(hist["settlement"]),
+        "audit_address_completeness": audits.audit_address_completeness(hist["address"]),
+        "audit_address_moves": audits.audit_address_moves(hist["registration"], hist["address"]),
+        "audit_shared_identifiers": identity.audit_shared_identifiers(t.crosswalk),
+    }
+    return audits.quality_report(_store(spark, "quality"), results)
+
+
+# --- streams ----------------------------------------------------------------------------
+
+def stream_feed_landing(spark, folder):
+    """Land the feed read as a stream; return the landed table once all input is consumed."""
+    store = _store(spark, "stream-landing")
+    stream = feed_stream.read_feed_stream(spark, folder)
+    feed_stream.run_to_end(lambda: feed_stream.land_feed_stream(stream, store, store.path("_checkpoint")))
+    return spark.read.parquet(store.path("feed")).select(*batch.LANDED_SCHEMA.fieldNames())
+
+
+def stream_feed_quarantine(spark, folder):
+    store = _store(spark, "stream-quarantine")
+    stream = feed_stream.read_feed_stream(spark, folder)
+    out = store.path("quarantine")
+    feed_stream.run_to_end(lambda: feed_stream.quarantine_stream(stream, out, store.path("_checkpoint")))
+    return spark.read.schema("message_ref long, column_name string, value string").parquet(out)
+
+
+def stream_latest_person_state(spark, folder):
+    t = _t(spark, folder)
+    store = _store(spark, "stream-latest")
+    stream = feed_stream.read_feed_stream(spark, folder)
+    feed_stream.run_to_end(lambda: feed_stream.latest_state_stream(stream, t.crosswalk, store,
+                                                                   store.path("_checkpoint")))
+    return feed_stream.read_latest_state(store)
+
+
 def feed_volume_by_day(spark, folder):
-    return reports.feed_volume_by_day(_t(spark, folder).change_feed)
+    """Distinct messages per (day, kind), computed by the monitoring stream over the whole feed."""
+    store = _store(spark, "stream-volume")
+    stream = feed_stream.read_feed_stream(spark, folder)
+    feed_stream.run_to_end(lambda: feed_stream.volume_stream(stream, store, store.path("_checkpoint")))
+    return feed_stream.read_volume(store)
+
+
+def ingest_change_stream(spark, folder):
+    """Ingest the feed as a stream into a fresh register; return rows added per micro-batch and table."""
+    t = _t(spark, folder)
+    store = _store(spark, "stream-ingest")
+    stream = feed_stream.read_feed_stream(spark, folder)
+    feed_stream.run_to_end(lambda: ingest.ingest_stream(stream, t.crosswalk, store, store.path("_checkpoint")))
+    return spark.read.parquet(store.path("ingest_report")).select("epoch", "target_table", "rows_added")

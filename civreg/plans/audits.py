@@ -227,3 +227,25 @@ def audit_history_order(addresses: DataFrame, feed: DataFrame, crosswalk: DataFr
         F.min(F.when((F.col("_new") == 1) & (F.col("_old") == 0), F.col("seq"))).alias("new_seq"),
     )
     return per_instant.where(F.col("old_seq") > F.col("new_seq"))
+
+
+# Column naming each audit's rule in the summary: its rule, else its history or table, else none.
+def _summary_rule(df: DataFrame):
+    for c in ("rule", "history", "table_name"):
+        if c in df.columns:
+            return F.col(c)
+    return F.lit("")
+
+
+def quality_report(store, results: Mapping[str, DataFrame]) -> DataFrame:
+    """Write each audit's violation rows to ``store`` and return violations per (audit, rule)."""
+    parts = []
+    for name, df in results.items():
+        store.append(name, df, "report")
+        written = store.spark.read.parquet(store.path(name))
+        parts.append(written.groupBy(_summary_rule(written).alias("rule")).agg(
+            F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("audit"), "rule", "violations"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

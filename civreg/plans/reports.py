@@ -122,25 +122,31 @@ def notification_delay_quantiles(histories: dict[str, DataFrame]) -> DataFrame:
 def approx_feed_profile(feed: DataFrame) -> DataFrame:
     """Exact non-null count and estimated distinct count of every feed column.
 
-    A first pass sketches every column with HyperLogLog++; columns whose
-    estimate is small are then counted exactly, so low-cardinality columns
-    (codes, kinds) get exact figures and high-cardinality ones an estimate
-    within the sketch's relative error.  Only the one-row sketch summary is
-    read back to choose which columns to count exactly.
+    The feed is unpivoted into (column, value-as-text) pairs, so one grouped
+    aggregation holds one HyperLogLog++ sketch per column (instead of 37
+    sketches in a single aggregation buffer) and merges them map-side.
+    Columns whose estimate is small are then counted exactly: their pairs are
+    semi-joined to that short list of column names and deduplicated, which
+    stays small because those columns have few values.
     """
     cols = list(FEED_COLUMNS)
-    sketch = feed.agg(*[F.approx_count_distinct(c, DISTINCT_RSD).alias(c) for c in cols]).first()
-    exact = [c for c in cols if sketch[c] <= EXACT_DISTINCT_LIMIT]
-    aggs = []
-    for c in cols:
-        distinct = F.count_distinct(c) if c in exact else F.approx_count_distinct(c, DISTINCT_RSD)
-        aggs += [F.count(c).alias(f"n__{c}"), distinct.alias(f"d__{c}")]
-    summary = feed.agg(*aggs)
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n__{c}").cast("long").alias("non_null"),
-                 F.col(f"d__{c}").cast("long").alias("distinct_values")) for c in cols
-    ]))
-    return summary.select(stack.alias("_p")).select("_p.*")
+    pairs = feed.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
+    ])).alias("_v")).select("_v.*")
+    sketched = pairs.groupBy("column_name").agg(
+        F.count("value").alias("non_null"),
+        F.approx_count_distinct("value", DISTINCT_RSD).alias("approx"),
+    ).checkpoint(eager=True)
+    small = sketched.where(F.col("approx") <= EXACT_DISTINCT_LIMIT).select("column_name")
+    exact = (
+        pairs.where(F.col("value").isNotNull()).join(F.broadcast(small), "column_name", "left_semi").distinct()
+        .groupBy("column_name").agg(F.count(F.lit(1)).alias("exact"))
+    )
+    names = sketched.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    joined = names.join(F.broadcast(sketched), "column_name", "left").join(exact, "column_name", "left")
+    distinct = F.coalesce(F.col("exact"), F.when(F.col("approx") > EXACT_DISTINCT_LIMIT, F.col("approx")), F.lit(0))
+    return joined.select("column_name", F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
+                         distinct.cast("long").alias("distinct_values"))
 
 
 def late_message_report(feed: DataFrame) -> DataFrame:
