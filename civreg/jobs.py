@@ -16,7 +16,7 @@ from civreg.plans import addresses as addr
 from civreg.plans import audits, feed_views, readers, reports
 from civreg.plans import identity
 from civreg.plans import snapshot_loads as snap
-from civreg.plans.feed_loads import FEED_LOADS, LOAD_OUTPUT_COLUMNS
+from civreg.plans.feed_loads import FEED_LOADS, LOAD_OUTPUT_COLUMNS, load_all
 from civreg.plans import batch
 from civreg.sources.storage import HistoryStore, fresh_work_dir
 from civreg.sources.tables import RegisterTables
@@ -27,10 +27,10 @@ def _t(spark: SparkSession, folder: str) -> RegisterTables:
     return RegisterTables(spark, folder)
 
 
-def feed_histories(t: RegisterTables) -> dict[str, DataFrame]:
-    """The rows each of the six feed loads appends to an empty register."""
-    feed, crosswalk = t.change_feed, t.crosswalk
-    return {name: load(feed, crosswalk).rows for name, load in FEED_LOADS.items()}
+def feed_histories(t: RegisterTables, names=None) -> dict[str, DataFrame]:
+    """The rows the feed loads (all six, or ``names``) append to an empty register, computed over
+    one shared image table."""
+    return {name: r.rows for name, r in load_all(t.change_feed, t.crosswalk, loads=names).items()}
 
 
 def _history(t: RegisterTables, name: str) -> DataFrame:
@@ -206,19 +206,21 @@ def audit_address_register(spark, folder):
     return addr.audit_address_register(*_register(t))
 
 
-def _active(t: RegisterTables, at=readers.DEFAULT_AT) -> DataFrame:
-    return readers.active_persons(t.crosswalk, _history(t, "death"), t.deletions, at)
+def _active(t: RegisterTables, at=readers.DEFAULT_AT, deaths: DataFrame | None = None) -> DataFrame:
+    deaths = deaths if deaths is not None else _history(t, "death")
+    return readers.active_persons(t.crosswalk, deaths, t.deletions, at)
 
 
-def _address_as_known(t: RegisterTables, at) -> DataFrame:
+def _address_as_known(addresses: DataFrame, at) -> DataFrame:
     cols = ["street_code", "house_no", "house_letter", "house_suffix", "postcode4", "postcode2", "valid_at",
             "country", "municipality"]
-    return state_as_known(_history(t, "address"), at, cols)
+    return state_as_known(addresses, at, cols)
 
 
 def population_by_neighbourhood_as_of(spark, folder, at=readers.DEFAULT_AT):
     t = _t(spark, folder)
-    known = _address_as_known(t, at).join(_active(t, at), "person_id", "left_semi")
+    hist = feed_histories(t, ["death", "address"])
+    known = _address_as_known(hist["address"], at).join(_active(t, at, hist["death"]), "person_id", "left_semi")
     probes = addr.history_probes(known).withColumn("as_of", ts_literal(at))
     cycles = addr.unify_object_cycles(t.dwelling_cycles, t.berth_cycles, t.pitch_cycles)
     found = addr.lookup(probes, t.address_numbers, t.streets, t.object_links, cycles, t.neighbourhoods,
@@ -230,7 +232,8 @@ def population_by_neighbourhood_as_of(spark, folder, at=readers.DEFAULT_AT):
 
 def address_occupancy_as_of(spark, folder, at=readers.DEFAULT_AT):
     t = _t(spark, folder)
-    known = _address_as_known(t, at).join(_active(t, at), "person_id", "left_semi")
+    hist = feed_histories(t, ["death", "address"])
+    known = _address_as_known(hist["address"], at).join(_active(t, at, hist["death"]), "person_id", "left_semi")
     known = known.where(F.col("house_no").isNotNull() | F.col("postcode4").isNotNull())
     keys = ["street_code", "house_no", "house_letter", "house_suffix", "postcode4", "postcode2"]
     return known.groupBy(*keys).agg(F.count_distinct("person_id").alias("persons"))
@@ -321,24 +324,28 @@ def audit_address_completeness(spark, folder):
 
 def audit_address_moves(spark, folder):
     t = _t(spark, folder)
-    return audits.audit_address_moves(_history(t, "registration"), _history(t, "address"))
+    hist = feed_histories(t, ["registration", "address"])
+    return audits.audit_address_moves(hist["registration"], hist["address"])
 
 
 # --- reports -------------------------------------------------------------------------
 
 def population_by_municipality_as_of(spark, folder, at=readers.DEFAULT_AT):
     t = _t(spark, folder)
-    return reports.population_by_municipality_as_of(_active(t, at), _history(t, "registration"), at)
+    hist = feed_histories(t, ["death", "registration"])
+    return reports.population_by_municipality_as_of(_active(t, at, hist["death"]), hist["registration"], at)
 
 
 def age_sex_pyramid_as_of(spark, folder, at=readers.DEFAULT_AT):
     t = _t(spark, folder)
-    return reports.age_sex_pyramid_as_of(_active(t, at), _history(t, "birth"), _history(t, "sex"), at)
+    hist = feed_histories(t, ["death", "birth", "sex"])
+    return reports.age_sex_pyramid_as_of(_active(t, at, hist["death"]), hist["birth"], hist["sex"], at)
 
 
 def vital_events_per_year(spark, folder):
     t = _t(spark, folder)
-    return reports.vital_events_per_year(_history(t, "birth"), _history(t, "death"))
+    hist = feed_histories(t, ["birth", "death"])
+    return reports.vital_events_per_year(hist["birth"], hist["death"])
 
 
 def moves_per_municipality_per_year(spark, folder):
@@ -356,8 +363,7 @@ def approx_population_by_municipality(spark, folder):
 
 def notification_delay_quantiles(spark, folder):
     t = _t(spark, folder)
-    return reports.notification_delay_quantiles(
-        {n: _history(t, n) for n in ("registration", "settlement", "death")})
+    return reports.notification_delay_quantiles(feed_histories(t, ["registration", "settlement", "death"]))
 
 
 def approx_feed_profile(spark, folder):

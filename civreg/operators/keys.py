@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civreg.sources.storage import cut_lineage
+
 _PARTITION_BITS = 33
 
 
@@ -28,7 +30,7 @@ def assign_consecutive_keys(
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).transform(cut_lineage)
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _PARTITION_BITS))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

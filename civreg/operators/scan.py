@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civreg.sources.storage import cut_lineage
+
 
 def running_max_before(df: DataFrame, order: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the maximum ``value`` over all rows whose ``order`` is strictly lower (null if none).
@@ -20,7 +22,7 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str, partitio
     ``order`` must be numeric.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id()).transform(cut_lineage)
     part_max = ranged.groupBy("_range").agg(F.max(value).alias("_pmax"), F.min(order).alias("_pmin"))
     prefix = part_max.select(
         "_range",

@@ -19,9 +19,10 @@ from civreg.operators.history import assign_sequence
 from civreg.operators.keys import assign_consecutive_keys
 from civreg.plans import feed_views, identity
 from civreg.plans import snapshot_loads as snap
-from civreg.plans.feed_loads import FEED_LOADS
+from civreg.plans.feed_loads import FEED_LOADS, load_all
 from civreg.sources import schemas
 from civreg.sources.storage import HistoryStore
+from civreg.sources.storage import cut_lineage
 
 PERSONS_SCHEMA = schemas._struct([("person_id", schemas.LONG), ("notified_at", schemas.TS),
                                   ("stored_at", schemas.TS)])
@@ -96,12 +97,11 @@ def process_feed_batch(spark: SparkSession, store: HistoryStore, feed: DataFrame
     _, n_rejected = land_feed(store, feed, batch_id)
     landed = spark.read.parquet(f"{store.path('feed')}/batch={batch_id}").select(*schemas.FEED_COLUMNS)
     extended, counts = resolve_and_store(spark, store, identity.feed_pairs(landed), crosswalk, batch_id)
+    stored = {name: store.read(name, schemas.history_schema(name), exclude_batch=batch_id) for name in FEED_LOADS}
+    results = load_all(landed, extended, stored)
     rejects = None
-    for name, load in FEED_LOADS.items():
-        schema = schemas.history_schema(name)
-        stored = store.read(name, schema, exclude_batch=batch_id)
-        result = load(landed, extended, stored)
-        counts[name] = store.append(name, result.rows, batch_id, schema)
+    for name, result in results.items():
+        counts[name] = store.append(name, result.rows, batch_id, schemas.history_schema(name))
         rejects = result.rejects if rejects is None else rejects.unionByName(result.rejects)
     counts["rejects"] = n_rejected + store.append("rejects", rejects, batch_id, REJECTS_SCHEMA)
     return BatchReport(counts)
@@ -130,7 +130,7 @@ def rerun_adds_nothing(spark: SparkSession, feed: DataFrame, crosswalk: DataFram
     """Run each feed load twice, the second time with the first run's rows stored; count both."""
     out = []
     for name, load in FEED_LOADS.items():
-        first = load(feed, crosswalk).rows.checkpoint(eager=True)
+        first = load(feed, crosswalk).rows.transform(cut_lineage)
         second = load(feed, crosswalk, first).rows
         out.append((name, first.count(), second.count()))
     return spark.createDataFrame(out, "target_table string, first_run_rows long, second_run_rows long")
@@ -155,7 +155,7 @@ def merge_late_messages(spark: SparkSession, feed: DataFrame, crosswalk: DataFra
     early = feed.where(F.col("message_ref") < F.lit(split))
     late = feed.where(F.col("message_ref") >= F.lit(split))
     load = FEED_LOADS[name]
-    stored = load(early, crosswalk).rows.checkpoint(eager=True)
+    stored = load(early, crosswalk).rows.transform(cut_lineage)
     return load(late, crosswalk, stored).rows
 
 
@@ -163,7 +163,7 @@ def registration_history_from_baseline(snapshots: DataFrame, crosswalk: DataFram
                                        baseline_year: int = 2014) -> DataFrame:
     """The 2014 snapshot as stored baseline, followed by the feed's registration changes."""
     base = snap.load_snapshot_registration(snapshots.where(F.col("snapshot_year") == baseline_year), crosswalk).rows
-    base = base.checkpoint(eager=True)
+    base = base.transform(cut_lineage)
     feed_rows = FEED_LOADS["registration"](feed, crosswalk, base).rows
     cols = ["person_id", "seq", "municipality", "registered_on", "notified_at"]
     return base.select(*cols, F.lit(True).alias("from_baseline")).unionByName(

@@ -31,7 +31,7 @@ from civreg.operators.history import (
     changed_from_previous,
     with_previous,
 )
-from civreg.operators.images import HEADER, select_relevant_images, unpivot_images
+from civreg.operators.images import HEADER, relevant_image_flags, unpivot_images
 from civreg.operators.linking import ID_COLUMNS, link_by_any_identifier
 from civreg.sources.schemas import history_columns, payload_columns
 
@@ -68,14 +68,6 @@ def _rejects(images: DataFrame, target: str, checks: Sequence[tuple]) -> DataFra
     )
 
 
-def _split_valid(images: DataFrame, target: str, checks: Sequence[tuple]):
-    """Images passing every check, and the reject rows of those that fail one."""
-    bad = F.lit(False)
-    for check in checks:
-        bad = bad | F.coalesce(check[2], F.lit(True))
-    return images.where(~bad), _rejects(images, target, checks)
-
-
 def _time_check() -> tuple[str, str, Column]:
     return ("invalid_time", "message_time", F.col("notified_at").isNull())
 
@@ -93,6 +85,15 @@ def _finish(rows: DataFrame, name: str) -> DataFrame:
 # Change merge shared by birth and sex: late data against stored history.
 # ---------------------------------------------------------------------------
 
+def load_all(feed: DataFrame, crosswalk: DataFrame, stored: dict[str, DataFrame] | None = None,
+             loads: Sequence[str] | None = None) -> dict[str, LoadResult]:
+    """Run several feed loads over one shared, person-partitioned image table."""
+    loads = list(loads or FEED_LOADS)
+    images = prepare_feed_images(feed, crosswalk, loads)
+    stored = stored or {}
+    return {name: FEED_LOADS[name](feed, crosswalk, stored.get(name), images=images) for name in loads}
+
+
 def merge_with_history(batch: DataFrame, stored: DataFrame | None, payload: Sequence[str]) -> DataFrame:
     """Keep batch rows that change the person's value, interleaved with what is stored.
 
@@ -147,37 +148,109 @@ def _differs(payload: Sequence[str]) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Birth and sex
+# Feed images, decoded and linked once for any set of loads
 # ---------------------------------------------------------------------------
 
-def _all_images(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
-    images = unpivot_images(feed, [*ID_COLUMNS, *fields])
-    return images.withColumn("notified_at", decode_message_time("message_time"))
+ADDRESS_RAW = ["street_code", "house_no", "house_letter", "house_suffix", "country", "postcode", "relation_date"]
+ADDRESS_KEYS = ["street_code", "house_no", "house_letter", "house_suffix", "country", "postcode4", "postcode2",
+                "valid_at"]
+
+# Raw image fields each load reads (identifiers are always carried).
+LOAD_FIELDS = {
+    "birth": ["birth_date"],
+    "sex": ["sex"],
+    "registration": ["municipality", "registered_date"],
+    "settlement": ["mig_country", "mig_date"],
+    "death": ["death_date"],
+    "address": ADDRESS_RAW,
+}
+
+
+@dataclass
+class FeedImages:
+    """The feed's images with decoded time: ``unlinked`` (for rejects) and ``linked`` to persons,
+    hash-partitioned by person so that every load's windows reuse that one exchange."""
+
+    unlinked: DataFrame
+    linked: DataFrame
+
+
+def _image_flags(loads: Sequence[str]) -> tuple[dict[str, Column], dict[str, Column]]:
+    old, new = {}, {}
+    if "registration" in loads:
+        old["_keep_registration"], new["_keep_registration"] = relevant_image_flags(
+            ["municipality", "registered_date"], guard_empty_sides=True)
+    if "settlement" in loads:
+        old["_keep_settlement"], new["_keep_settlement"] = relevant_image_flags(
+            ["mig_country", "mig_date"], guard_empty_sides=True)
+    if "death" in loads:
+        old["_keep_death"], new["_keep_death"] = relevant_image_flags(["death_date"], guard_empty_sides=False)
+    return old, new
+
+
+def prepare_feed_images(feed: DataFrame, crosswalk: DataFrame, loads: Sequence[str] | None = None) -> FeedImages:
+    """Unpivot, decode and link the feed once for ``loads`` (default: all six).
+
+    Message-level relevance flags are computed on the wide row and carried
+    into the images; the linked images are repartitioned by person, which is
+    the partitioning every load's windows need, so loads computed together
+    share one scan, one link and one shuffle.
+    """
+    loads = list(loads or FEED_LOADS)
+    fields = list(dict.fromkeys(f for name in loads for f in LOAD_FIELDS[name]))
+    keep = [*HEADER]
+    wide = feed
+    if "settlement" in loads:
+        wide = with_migration(feed)
+        keep.append("direction")
+    old_flags, new_flags = _image_flags(loads)
+    images = unpivot_images(wide, [*ID_COLUMNS, *fields], keep, old_extra=old_flags, new_extra=new_flags)
+    images = images.withColumn("notified_at", decode_message_time("message_time"))
+    linked = link_by_any_identifier(images, crosswalk).repartition("person_id")
+    return FeedImages(images, linked)
 
 
-def load_birth(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None) -> LoadResult:
+def _load_images(feed, crosswalk, images: FeedImages | None, name: str) -> FeedImages:
+    return images if images is not None else prepare_feed_images(feed, crosswalk, [name])
+
+
+def _typed(images: FeedImages, prepare) -> tuple[DataFrame, DataFrame]:
+    return prepare(images.unlinked), prepare(images.linked)
+
+
+def _valid(df: DataFrame, checks: Sequence[tuple]) -> DataFrame:
+    bad = F.lit(False)
+    for check in checks:
+        bad = bad | F.coalesce(check[2], F.lit(True))
+    return df.where(~bad)
+
+
+# ---------------------------------------------------------------------------
+# Birth and sex
+# ---------------------------------------------------------------------------
+
+def load_birth(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
+               images: FeedImages | None = None) -> LoadResult:
     """Birth-date changes from both images of every message kind."""
-    images = _all_images(feed, ["birth_date"]).withColumn("born_on", decode_int_date("birth_date"))
-    valid, rejects = _split_valid(images, "birth", [
+    unlinked, linked = _typed(_load_images(feed, crosswalk, images, "birth"),
+                              lambda df: df.withColumn("born_on", decode_int_date("birth_date")))
+    checks = [
         _time_check(),
         ("missing_date", "birth_date", F.col("birth_date").isNull()),
         _date_check("birth_date", "born_on"),
-    ])
-    linked = link_by_any_identifier(valid, crosswalk)
-    rows = merge_with_history(linked.select("person_id", *ORDER, "born_on"), stored, ["born_on"])
-    return LoadResult(_finish(rows, "birth"), rejects)
+    ]
+    rows = merge_with_history(_valid(linked, checks).select("person_id", *ORDER, "born_on"), stored, ["born_on"])
+    return LoadResult(_finish(rows, "birth"), _rejects(unlinked, "birth", checks))
 
 
-def load_sex(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None) -> LoadResult:
+def load_sex(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
+             images: FeedImages | None = None) -> LoadResult:
     """Sex changes from both images of every kind; unknown codes are dropped before comparing."""
-    images = _all_images(feed, ["sex"]).withColumn("type_id", sex_type_id("sex"))
-    valid, rejects = _split_valid(images, "sex", [
-        _time_check(),
-        ("unknown_code", "sex", F.col("type_id").isNull()),
-    ])
-    linked = link_by_any_identifier(valid, crosswalk)
-    rows = merge_with_history(linked.select("person_id", *ORDER, "type_id"), stored, ["type_id"])
-    return LoadResult(_finish(rows, "sex"), rejects)
+    unlinked, linked = _typed(_load_images(feed, crosswalk, images, "sex"),
+                              lambda df: df.withColumn("type_id", sex_type_id("sex")))
+    checks = [_time_check(), ("unknown_code", "sex", F.col("type_id").isNull())]
+    rows = merge_with_history(_valid(linked, checks).select("person_id", *ORDER, "type_id"), stored, ["type_id"])
+    return LoadResult(_finish(rows, "sex"), _rejects(unlinked, "sex", checks))
 
 
 # ---------------------------------------------------------------------------
@@ -208,22 +281,17 @@ def _finish_changes(changes: DataFrame, stored: DataFrame | None, keys: Sequence
     return _finish(rows, name)
 
 
-def load_registration(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None) -> LoadResult:
+def load_registration(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
+                      images: FeedImages | None = None) -> LoadResult:
     """Changes of (municipality, registration date) per person."""
-    raw = ["municipality", "registered_date"]
-    images = select_relevant_images(feed, raw, [*ID_COLUMNS, *raw], guard_empty_sides=True)
-    images = images.withColumns({
-        "notified_at": decode_message_time("message_time"),
-        "registered_on": decode_int_date("registered_date"),
-    })
-    valid, rejects = _split_valid(images, "registration", [
-        _time_check(), _date_check("registered_date", "registered_on"),
-    ])
+    unlinked, linked = _typed(
+        _load_images(feed, crosswalk, images, "registration"),
+        lambda df: df.where("_keep_registration").withColumn("registered_on", decode_int_date("registered_date")))
+    checks = [_time_check(), _date_check("registered_date", "registered_on")]
     payload = ["municipality", "registered_on"]
-    linked = link_by_any_identifier(valid, crosswalk).select("person_id", *ORDER, *payload)
-    changes = _lagged_changes(linked, payload)
+    changes = _lagged_changes(_valid(linked, checks).select("person_id", *ORDER, *payload), payload)
     rows = _finish_changes(changes, stored, payload, [*ORDER, *payload], "registration")
-    return LoadResult(rows, rejects)
+    return LoadResult(rows, _rejects(unlinked, "registration", checks))
 
 
 def migration_columns(prefix: str) -> dict[str, Column]:
@@ -250,90 +318,73 @@ def with_migration(feed: DataFrame) -> DataFrame:
                              "direction": migration_direction()})
 
 
-def load_settlement(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None) -> LoadResult:
+def load_settlement(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
+                    images: FeedImages | None = None) -> LoadResult:
     """Changes of (country, settlement date), with the direction of the message."""
-    wide = with_migration(feed)
-    raw = ["mig_country", "mig_date"]
-    images = select_relevant_images(wide, raw, [*ID_COLUMNS, *raw], guard_empty_sides=True,
-                                    keep=[*HEADER, "direction"])
-    images = images.withColumns({
-        "notified_at": decode_message_time("message_time"),
-        "country": F.col("mig_country"),
-        "settled_on": decode_int_date("mig_date"),
-    })
-    valid, rejects = _split_valid(images, "settlement", [
+    unlinked, linked = _typed(
+        _load_images(feed, crosswalk, images, "settlement"),
+        lambda df: df.where("_keep_settlement").withColumns({
+            "country": F.col("mig_country"), "settled_on": decode_int_date("mig_date")}))
+    checks = [
         _time_check(),
         ("invalid_date", "settled_date", F.col("mig_date").isNotNull() & F.col("settled_on").isNull(), "mig_date"),
-    ])
+    ]
     payload = ["country", "settled_on"]
-    linked = link_by_any_identifier(valid, crosswalk).select("person_id", *ORDER, *payload, "direction")
-    changes = _lagged_changes(linked, payload, carry=["direction"])
+    changes = _lagged_changes(_valid(linked, checks).select("person_id", *ORDER, *payload, "direction"), payload,
+                              carry=["direction"])
     rows = _finish_changes(changes, stored, ["country", "direction", "settled_on"],
                            [*ORDER, *payload, "direction"], "settlement")
-    return LoadResult(rows, rejects)
+    return LoadResult(rows, _rejects(unlinked, "settlement", checks))
 
 
 # ---------------------------------------------------------------------------
 # Death: changes plus retractions by a later addition
 # ---------------------------------------------------------------------------
 
-def load_death(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None) -> LoadResult:
+def load_death(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
+               images: FeedImages | None = None) -> LoadResult:
     """Changed non-null death dates, and retractions: a kind T message dated after the previous death."""
-    images = select_relevant_images(feed, ["death_date"], [*ID_COLUMNS, "death_date"], guard_empty_sides=False)
-    images = images.withColumns({
-        "notified_at": decode_message_time("message_time"),
-        "died_on": decode_int_date("death_date"),
-    })
-    valid, rejects = _split_valid(images, "death", [_time_check(), _date_check("death_date", "died_on")])
-    linked = link_by_any_identifier(valid, crosswalk).select("person_id", *ORDER, "kind", "died_on")
+    unlinked, linked = _typed(
+        _load_images(feed, crosswalk, images, "death"),
+        lambda df: df.where("_keep_death").withColumn("died_on", decode_int_date("death_date")))
+    checks = [_time_check(), _date_check("death_date", "died_on")]
     order = [*ORDER, "died_on", "kind"]
-    lagged = with_previous(linked, ["died_on"], order)
+    lagged = with_previous(_valid(linked, checks).select("person_id", *ORDER, "kind", "died_on"), ["died_on"], order)
     prev = F.col("_prev_died_on")
     changed = F.col("died_on").isNotNull() & (prev.isNull() | (F.col("died_on") != prev))
-    retraction = (F.col("kind") == "T") & F.coalesce(
-        message_day_of("notified_at") > F.to_date(prev), F.lit(False)
-    )
-    changes = lagged.where(changed | retraction)
-    rows = _finish_changes(changes, stored, ["died_on"], order, "death")
-    return LoadResult(rows, rejects)
-
-
-def message_day_of(ts: str) -> Column:
-    return F.to_date(F.col(ts))
+    retraction = (F.col("kind") == "T") & F.coalesce(F.to_date("notified_at") > F.to_date(prev), F.lit(False))
+    rows = _finish_changes(lagged.where(changed | retraction), stored, ["died_on"], order, "death")
+    return LoadResult(rows, _rejects(unlinked, "death", checks))
 
 
 # ---------------------------------------------------------------------------
 # Address: every distinct non-empty address per message time
 # ---------------------------------------------------------------------------
 
-ADDRESS_RAW = ["street_code", "house_no", "house_letter", "house_suffix", "country", "postcode", "relation_date"]
-ADDRESS_KEYS = ["street_code", "house_no", "house_letter", "house_suffix", "country", "postcode4", "postcode2",
-                "valid_at"]
-
-
-def load_address(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None) -> LoadResult:
+def load_address(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
+                 images: FeedImages | None = None) -> LoadResult:
     """Each distinct non-empty (person, address, valid date, message time); no kind filter, no lag."""
-    images = unpivot_images(feed, [*ID_COLUMNS, *ADDRESS_RAW])
     non_empty = F.lit(False)
     for f in ["street_code", "house_no", "house_letter", "house_suffix", "country", "postcode"]:
         non_empty = non_empty | F.col(f).isNotNull()
-    images = images.where(non_empty).withColumns({
-        "notified_at": decode_message_time("message_time"),
-        "valid_at": decode_int_date("relation_date"),
-        "postcode4": postcode4("postcode"),
-        "postcode2": postcode2("postcode"),
-    })
-    valid, rejects = _split_valid(images, "address", [
+    unlinked, linked = _typed(
+        _load_images(feed, crosswalk, images, "address"),
+        lambda df: df.where(non_empty).withColumns({
+            "valid_at": decode_int_date("relation_date"),
+            "postcode4": postcode4("postcode"),
+            "postcode2": postcode2("postcode"),
+        }))
+    checks = [
         _time_check(),
         ("non_numeric_postcode", "postcode", is_invalid_postcode("postcode")),
         _date_check("relation_date", "valid_at"),
-    ])
-    linked = link_by_any_identifier(valid, crosswalk)
+    ]
+    valid = _valid(linked, checks)
     # First row per distinct (person, address, valid date, time), found with a lag inside the
     # person partitioning so that the sequence window after it needs no second shuffle.
     distinct_keys = ["street_code", "house_no", "house_letter", "house_suffix", "country", "postcode",
                      "valid_at", "notified_at"]
-    lagged = with_previous(linked, [], [*distinct_keys, "image", "message_ref"], extra=distinct_keys)
+    lagged = with_previous(valid, [], [*distinct_keys, "image", "message_ref"], extra=distinct_keys)
     new_group = ~F.col("_has_prev")
     for k in distinct_keys:
         new_group = new_group | ~F.col(k).eqNullSafe(F.col(f"_prev_{k}"))
@@ -344,7 +395,7 @@ def load_address(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None
              "house_letter", "house_suffix", "country", "postcode"]
     rows = assign_sequence(firsts, order, stored)
     rows = rows.withColumns({"register_id": F.lit(None).cast("long"), "municipality": F.lit(None).cast("long")})
-    return LoadResult(_finish(rows, "address"), rejects)
+    return LoadResult(_finish(rows, "address"), _rejects(unlinked, "address", checks))
 
 
 FEED_LOADS = {

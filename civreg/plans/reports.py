@@ -17,6 +17,7 @@ from civreg.operators.linking import link_by_any_identifier
 from civreg.operators.scan import running_max_before
 from civreg.plans.readers import DEFAULT_AT, migration_moves, municipal_moves, registration_as_known
 from civreg.sources.schemas import FEED_COLUMNS
+from civreg.sources.storage import cut_lineage
 
 AGE_BAND_WIDTH = 5
 OLDEST_BAND = 95
@@ -136,7 +137,7 @@ def approx_feed_profile(feed: DataFrame) -> DataFrame:
     sketched = pairs.groupBy("column_name").agg(
         F.count("value").alias("non_null"),
         F.approx_count_distinct("value", DISTINCT_RSD).alias("approx"),
-    ).checkpoint(eager=True)
+    ).transform(cut_lineage)
     small = sketched.where(F.col("approx") <= EXACT_DISTINCT_LIMIT).select("column_name")
     exact = (
         pairs.where(F.col("value").isNotNull()).join(F.broadcast(small), "column_name", "left_semi").distinct()

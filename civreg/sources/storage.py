@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
+from pyspark.storagelevel import StorageLevel
 
 BATCH_COLUMN = "batch"
 
@@ -88,3 +89,18 @@ class HistoryStore:
         target = f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
         out.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target).count()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    An eager ``checkpoint()`` runs the plan twice (once to count, once to
+    write the files).  Persisting first makes the write read the cached
+    blocks; the cache is dropped once the checkpoint files exist.  The result
+    keeps its output partitioning and no longer depends on its lineage, so a
+    lost executor costs a re-read of checkpoint files, not a recomputation.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out

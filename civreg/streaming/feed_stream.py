@@ -91,9 +91,9 @@ def latest_state_stream(stream: DataFrame, crosswalk: DataFrame, store: HistoryS
     The aggregation state holds one row per person; each micro-batch emits only
     the persons it changed (update mode), written as a batch of updates.
     """
-    payload = F.struct("notified_at", "message_ref", *LATEST_STATE_COLUMNS)
-    state = linked_new_images(stream, crosswalk).groupBy("person_id").agg(
-        F.max_by(payload, F.struct("notified_at", "message_ref")).alias("s"))
+    # The greatest (time, message_ref) wins; differing deliveries of one message are ordered by payload.
+    latest = F.max(F.struct("notified_at", "message_ref", *LATEST_STATE_COLUMNS))
+    state = linked_new_images(stream, crosswalk).groupBy("person_id").agg(latest.alias("s"))
 
     def per_batch(df: DataFrame, epoch: int) -> None:
         store.append("latest_state_updates", df.select("person_id", "s.*"), f"e{epoch}")
@@ -105,8 +105,7 @@ def read_latest_state(store: HistoryStore) -> DataFrame:
     """Fold the update batches into one row per person (the latest (time, message_ref) wins)."""
     updates = store.spark.read.parquet(store.path("latest_state_updates"))
     cols = ["notified_at", "message_ref", *LATEST_STATE_COLUMNS]
-    return updates.groupBy("person_id").agg(
-        F.max_by(F.struct(*cols), F.struct("notified_at", "message_ref")).alias("s")).select("person_id", "s.*")
+    return updates.groupBy("person_id").agg(F.max(F.struct(*cols)).alias("s")).select("person_id", "s.*")
 
 
 def volume_stream(stream: DataFrame, store: HistoryStore, checkpoint: str, available_now: bool = True

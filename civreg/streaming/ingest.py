@@ -23,9 +23,9 @@ from civreg.operators.images import unpivot_images
 from civreg.operators.linking import ID_COLUMNS, link_by_any_identifier
 from civreg.plans import identity
 from civreg.plans.batch import LANDED_SCHEMA, REJECTS_SCHEMA, land_feed, resolve_and_store
-from civreg.plans.feed_loads import FEED_LOADS
+from civreg.plans.feed_loads import FEED_LOADS, load_all
 from civreg.sources import schemas
-from civreg.sources.storage import HistoryStore
+from civreg.sources.storage import HistoryStore, cut_lineage
 
 REPORT_SCHEMA = schemas._struct([("epoch", schemas.LONG), ("target_table", schemas.STR),
                                  ("rows_added", schemas.LONG)])
@@ -48,17 +48,15 @@ def ingest_batch(store: HistoryStore, batch: DataFrame, crosswalk: DataFrame, ba
     n_landed, n_rejected = land_feed(store, batch, batch_id)
     landed = spark.read.parquet(f"{store.path('feed')}/batch={batch_id}").select(*schemas.FEED_COLUMNS)
     extended, counts = resolve_and_store(spark, store, identity.feed_pairs(landed), crosswalk, batch_id)
-    extended = extended.checkpoint(eager=True)
+    extended = extended.transform(cut_lineage)
     touched = link_by_any_identifier(
         unpivot_images(landed, list(ID_COLUMNS)), extended).select("person_id").distinct()
     retained = store.read("feed", LANDED_SCHEMA).select(*schemas.FEED_COLUMNS)
-    relevant = messages_of_persons(retained, touched, extended).checkpoint(eager=True)
+    relevant = messages_of_persons(retained, touched, extended).transform(cut_lineage)
+    stored = {name: store.read(name, schemas.history_schema(name), exclude_batch=batch_id) for name in FEED_LOADS}
     rejects = None
-    for name, load in FEED_LOADS.items():
-        schema = schemas.history_schema(name)
-        stored = store.read(name, schema, exclude_batch=batch_id)
-        result = load(relevant, extended, stored)
-        counts[name] = store.append(name, result.rows, batch_id, schema)
+    for name, result in load_all(relevant, extended, stored).items():
+        counts[name] = store.append(name, result.rows, batch_id, schemas.history_schema(name))
         rejects = result.rejects if rejects is None else rejects.unionByName(result.rejects)
     counts["rejects"] = n_rejected + store.append("rejects", rejects, batch_id, REJECTS_SCHEMA)
     counts["feed"] = n_landed
