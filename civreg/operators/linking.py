@@ -53,10 +53,14 @@ def pair_person_map(
 
 
 def link_by_any_identifier(
-    rows: DataFrame, crosswalk: DataFrame, ids: Sequence[str] = ID_COLUMNS
+    rows: DataFrame, crosswalk: DataFrame, ids: Sequence[str] = ID_COLUMNS, pairs_from: DataFrame | None = None
 ) -> DataFrame:
-    """Inner link of ``rows`` to persons: adds ``person_id``; unlinked rows vanish."""
-    mapping = pair_person_map(rows, crosswalk, ids)
+    """Inner link of ``rows`` to persons: adds ``person_id``; unlinked rows vanish.
+
+    ``pairs_from`` may supply the identifier pairs from a cheaper projection
+    of the same source (a superset of the pairs in ``rows`` is fine).
+    """
+    mapping = pair_person_map(pairs_from if pairs_from is not None else rows, crosswalk, ids)
     renamed = mapping.select(*[F.col(i).alias(f"_map_{i}") for i in ids], "person_id")
     cond = [rows[i].eqNullSafe(renamed[f"_map_{i}"]) for i in ids]
     return rows.join(renamed, cond, "inner").drop(*[f"_map_{i}" for i in ids])

@@ -34,8 +34,10 @@ from civreg.operators.history import (
 from civreg.operators.images import HEADER, relevant_image_flags, unpivot_images
 from civreg.operators.linking import ID_COLUMNS, link_by_any_identifier
 from civreg.sources.schemas import history_columns, payload_columns
+from civreg.sources.storage import cut_lineage
 
 ORDER = ("notified_at", "image", "message_ref")
+SEX_VALUES = ("M", "V", "O")
 
 REJECT_COLUMNS = ("target_table", "message_ref", "image", "reason", "column_name", "value")
 
@@ -90,6 +92,11 @@ def load_all(feed: DataFrame, crosswalk: DataFrame, stored: dict[str, DataFrame]
     """Run several feed loads over one shared, person-partitioned image table."""
     loads = list(loads or FEED_LOADS)
     images = prepare_feed_images(feed, crosswalk, loads)
+    if len(loads) > 1:
+        # Each load filters the shared table; Catalyst would push those filters below the
+        # repartition and rebuild it per load.  Checkpointing it once keeps its partitioning by
+        # person, so every load's windows read it without another scan, link or shuffle.
+        images = FeedImages(images.unlinked, cut_lineage(images.linked))
     stored = stored or {}
     return {name: FEED_LOADS[name](feed, crosswalk, stored.get(name), images=images) for name in loads}
 
@@ -188,13 +195,33 @@ def _image_flags(loads: Sequence[str]) -> tuple[dict[str, Column], dict[str, Col
     return old, new
 
 
+def _usable(name: str) -> Column:
+    """Cheap row-local test that an image can contribute to load ``name``.
+
+    Evaluated before the link and the shuffle so only useful images move; it
+    checks relevance and presence only.  Full date and code validation runs in
+    each load after the shuffle (invalid values are rare).
+    """
+    timed = F.col("notified_at").isNotNull()
+    if name == "birth":
+        return timed & F.col("birth_date").isNotNull()
+    if name == "sex":
+        return timed & F.col("sex").isin(*SEX_VALUES)
+    if name in ("registration", "settlement", "death"):
+        return timed & F.col(f"_keep_{name}")
+    non_empty = F.lit(False)
+    for f in ["street_code", "house_no", "house_letter", "house_suffix", "country", "postcode"]:
+        non_empty = non_empty | F.col(f).isNotNull()
+    return timed & non_empty
+
+
 def prepare_feed_images(feed: DataFrame, crosswalk: DataFrame, loads: Sequence[str] | None = None) -> FeedImages:
     """Unpivot, decode and link the feed once for ``loads`` (default: all six).
 
     Message-level relevance flags are computed on the wide row and carried
-    into the images; the linked images are repartitioned by person, which is
-    the partitioning every load's windows need, so loads computed together
-    share one scan, one link and one shuffle.
+    into the images.  Only images some load can use are linked; they are
+    repartitioned by person, the partitioning every load's windows need, so
+    loads computed together share one scan, one link and one shuffle.
     """
     loads = list(loads or FEED_LOADS)
     fields = list(dict.fromkeys(f for name in loads for f in LOAD_FIELDS[name]))
@@ -204,14 +231,23 @@ def prepare_feed_images(feed: DataFrame, crosswalk: DataFrame, loads: Sequence[s
         wide = with_migration(feed)
         keep.append("direction")
     old_flags, new_flags = _image_flags(loads)
-    images = unpivot_images(wide, [*ID_COLUMNS, *fields], keep, old_extra=old_flags, new_extra=new_flags)
-    images = images.withColumn("notified_at", decode_message_time("message_time"))
-    linked = link_by_any_identifier(images, crosswalk).repartition("person_id")
+    # The message time is decoded once per message, before the images double the rows.
+    wide = wide.withColumn("notified_at", decode_message_time("message_time"))
+    images = unpivot_images(wide, [*ID_COLUMNS, *fields], [*keep, "notified_at"], old_extra=old_flags,
+                            new_extra=new_flags)
+    flagged = images.withColumns({f"_use_{name}": _usable(name) for name in loads})
+    any_use = F.lit(False)
+    for name in loads:
+        any_use = any_use | F.col(f"_use_{name}")
+    # The pair -> person map only needs the identifier columns of the feed.
+    pairs = unpivot_images(feed, list(ID_COLUMNS), keep=[])
+    linked = link_by_any_identifier(flagged.where(any_use), crosswalk, pairs_from=pairs).repartition("person_id")
     return FeedImages(images, linked)
 
 
 def _load_images(feed, crosswalk, images: FeedImages | None, name: str) -> FeedImages:
-    return images if images is not None else prepare_feed_images(feed, crosswalk, [name])
+    images = images if images is not None else prepare_feed_images(feed, crosswalk, [name])
+    return FeedImages(images.unlinked, images.linked.where(F.col(f"_use_{name}")))
 
 
 def _typed(images: FeedImages, prepare) -> tuple[DataFrame, DataFrame]:
