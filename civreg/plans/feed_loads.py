@@ -9,9 +9,13 @@ the rows to append and the rejected images.  Shape of every load:
          --(one shuffle by person: lag / first-per-key / sequence)--> new rows
 
 The only shuffles are the crosswalk link and one repartition by person; the
-windows after it all reuse that partitioning.  Person order is always
-``(notified_at, image, message_ref)``, then the payload, so ties are broken
-deterministically and repeated deliveries of a message add nothing.
+windows after it all reuse that partitioning.  Persons with very many images
+(a test person may appear in a tenth of all messages) are split off at the
+link and run through the range-partitioned sequencer
+(:mod:`civreg.operators.sequence`), so no person's rows end up in one task.
+Person order is always ``(notified_at, image, message_ref)``, then the
+payload, so ties are broken deterministically and repeated deliveries of a
+message add nothing.
 """
 
 from __future__ import annotations
@@ -25,14 +29,10 @@ from pyspark.sql import functions as F
 from civreg.functions.addresses import is_invalid_postcode, postcode2, postcode4
 from civreg.functions.codes import sex_type_id
 from civreg.functions.timecodes import decode_int_date, decode_message_time
-from civreg.operators.history import (
-    anti_join_stored,
-    assign_sequence,
-    changed_from_previous,
-    with_previous,
-)
+from civreg.operators.history import anti_join_stored, changed_from_previous, with_previous
 from civreg.operators.images import HEADER, relevant_image_flags, unpivot_images
-from civreg.operators.linking import ID_COLUMNS, link_by_any_identifier
+from civreg.operators.linking import ID_COLUMNS, crosswalk_codes
+from civreg.operators.sequence import HEAVY_ROWS, HashSequencer, RangeSequencer
 from civreg.sources.schemas import history_columns, payload_columns
 from civreg.sources.storage import cut_lineage
 
@@ -88,20 +88,22 @@ def _finish(rows: DataFrame, name: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def load_all(feed: DataFrame, crosswalk: DataFrame, stored: dict[str, DataFrame] | None = None,
-             loads: Sequence[str] | None = None) -> dict[str, LoadResult]:
+             loads: Sequence[str] | None = None, heavy_rows: int = HEAVY_ROWS) -> dict[str, LoadResult]:
     """Run several feed loads over one shared, person-partitioned image table."""
     loads = list(loads or FEED_LOADS)
-    images = prepare_feed_images(feed, crosswalk, loads)
+    images = prepare_feed_images(feed, crosswalk, loads, heavy_rows)
     if len(loads) > 1:
         # Each load filters the shared table; Catalyst would push those filters below the
         # repartition and rebuild it per load.  Checkpointing it once keeps its partitioning by
         # person, so every load's windows read it without another scan, link or shuffle.
-        images = FeedImages(images.unlinked, cut_lineage(images.linked))
+        heavy = cut_lineage(images.heavy) if images.heavy is not None else None
+        images = FeedImages(images.unlinked, cut_lineage(images.linked), heavy)
     stored = stored or {}
     return {name: FEED_LOADS[name](feed, crosswalk, stored.get(name), images=images) for name in loads}
 
 
-def merge_with_history(batch: DataFrame, stored: DataFrame | None, payload: Sequence[str]) -> DataFrame:
+def merge_with_history(batch: DataFrame, stored: DataFrame | None, payload: Sequence[str],
+                       seq=None) -> DataFrame:
     """Keep batch rows that change the person's value, interleaved with what is stored.
 
     ``batch`` has person_id, notified_at, image, message_ref and ``payload``;
@@ -114,9 +116,10 @@ def merge_with_history(batch: DataFrame, stored: DataFrame | None, payload: Sequ
     """
     payload = list(payload)
     if stored is None:
-        ordered = with_previous(batch, payload, [*ORDER, *payload])
+        seq = seq or HashSequencer()
+        ordered = seq.lag(batch, payload, [*ORDER, *payload])
         kept = ordered.where(~F.col("_has_prev") | _differs(payload))
-        return assign_sequence(kept, [*ORDER, *payload]).drop(*[c for c in kept.columns if c.startswith("_")])
+        return seq.number(kept, [*ORDER, *payload], "seq").drop(*[c for c in kept.columns if c.startswith("_")])
 
     b = batch.select(
         "person_id", "notified_at", *payload,
@@ -175,11 +178,14 @@ LOAD_FIELDS = {
 
 @dataclass
 class FeedImages:
-    """The feed's images with decoded time: ``unlinked`` (for rejects) and ``linked`` to persons,
-    hash-partitioned by person so that every load's windows reuse that one exchange."""
+    """The feed's images with decoded time: ``unlinked`` (for rejects); ``linked`` to ordinary
+    persons, hash-partitioned by person so that every load's windows reuse that one exchange; and
+    ``heavy``, the linked images of persons with more than ``HEAVY_ROWS`` images (None when there
+    are none), which take the range-partitioned path."""
 
     unlinked: DataFrame
     linked: DataFrame
+    heavy: DataFrame | None = None
 
 
 def _image_flags(loads: Sequence[str]) -> tuple[dict[str, Column], dict[str, Column]]:
@@ -215,7 +221,8 @@ def _usable(name: str) -> Column:
     return timed & non_empty
 
 
-def prepare_feed_images(feed: DataFrame, crosswalk: DataFrame, loads: Sequence[str] | None = None) -> FeedImages:
+def prepare_feed_images(feed: DataFrame, crosswalk: DataFrame, loads: Sequence[str] | None = None,
+                        heavy_rows: int = HEAVY_ROWS) -> FeedImages:
     """Unpivot, decode and link the feed once for ``loads`` (default: all six).
 
     Message-level relevance flags are computed on the wide row and carried
@@ -239,19 +246,64 @@ def prepare_feed_images(feed: DataFrame, crosswalk: DataFrame, loads: Sequence[s
     any_use = F.lit(False)
     for name in loads:
         any_use = any_use | F.col(f"_use_{name}")
-    # The pair -> person map only needs the identifier columns of the feed.
+    # The pair -> person map only needs the identifier columns of the feed.  Counting images per
+    # pair there also finds the heavy persons without another pass over the images.
     pairs = unpivot_images(feed, list(ID_COLUMNS), keep=[])
-    linked = link_by_any_identifier(flagged.where(any_use), crosswalk, pairs_from=pairs).repartition("person_id")
-    return FeedImages(images, linked)
+    mapping, heavy_persons = _pair_map(pairs, crosswalk, heavy_rows)
+    renamed = mapping.select(*[F.col(i).alias(f"_map_{i}") for i in ID_COLUMNS], "person_id", "_heavy")
+    rows = flagged.where(any_use)
+    cond = [rows[i].eqNullSafe(renamed[f"_map_{i}"]) for i in ID_COLUMNS]
+    linked = rows.join(renamed, cond, "inner").drop(*[f"_map_{i}" for i in ID_COLUMNS])
+    light = linked.where(~F.col("_heavy")).drop("_heavy").repartition("person_id")
+    heavy = None
+    if not heavy_persons.isEmpty():
+        heavy = linked.where(F.col("_heavy")).drop("_heavy")
+    return FeedImages(images, light, heavy)
+
+
+def _pair_map(pairs: DataFrame, crosswalk: DataFrame, heavy_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct (admin_no, citizen_no, person_id, _heavy) and the heavy persons.
+
+    A person is heavy when the images carrying one of their pairs number more
+    than ``heavy_rows``.  The heavy table holds at most (images / heavy_rows)
+    persons, a bound small enough to broadcast.
+    """
+    ids = list(ID_COLUMNS)
+    counted = pairs.where(F.coalesce(*[F.col(i) for i in ids]).isNotNull()).groupBy(*ids).agg(
+        F.count(F.lit(1)).alias("_images"))
+    codes = counted.select(*ids, "_images", F.explode(F.array_distinct(F.array_compact(
+        F.array(*[F.col(i).cast("long") for i in ids])))).alias("code"))
+    mapping = codes.join(crosswalk_codes(crosswalk), "code").select(*ids, "_images", "person_id").distinct()
+    heavy = (
+        mapping.groupBy("person_id").agg(F.sum("_images").alias("_images"))
+        .where(F.col("_images") > heavy_rows).select("person_id")
+    )
+    heavy = cut_lineage(heavy)
+    flagged = mapping.join(F.broadcast(heavy.withColumn("_heavy", F.lit(True))), "person_id", "left").select(
+        *ids, "person_id", F.coalesce(F.col("_heavy"), F.lit(False)).alias("_heavy"))
+    return flagged.distinct(), heavy
 
 
 def _load_images(feed, crosswalk, images: FeedImages | None, name: str) -> FeedImages:
     images = images if images is not None else prepare_feed_images(feed, crosswalk, [name])
-    return FeedImages(images.unlinked, images.linked.where(F.col(f"_use_{name}")))
+    use = F.col(f"_use_{name}")
+    heavy = images.heavy.where(use) if images.heavy is not None else None
+    return FeedImages(images.unlinked, images.linked.where(use), heavy)
+
 
+def _typed(images: FeedImages, prepare) -> tuple[DataFrame, list[tuple[DataFrame, object]]]:
+    """The typed unlinked images (for rejects) and the typed linked parts, each with its sequencer."""
+    parts = [(prepare(images.linked), HashSequencer())]
+    if images.heavy is not None:
+        parts.append((prepare(images.heavy), RangeSequencer()))
+    return prepare(images.unlinked), parts
 
-def _typed(images: FeedImages, prepare) -> tuple[DataFrame, DataFrame]:
-    return prepare(images.unlinked), prepare(images.linked)
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def _valid(df: DataFrame, checks: Sequence[tuple]) -> DataFrame:
@@ -265,27 +317,44 @@ def _valid(df: DataFrame, checks: Sequence[tuple]) -> DataFrame:
 # Birth and sex
 # ---------------------------------------------------------------------------
 
+def _per_part(parts, body) -> DataFrame:
+    """Run a load's per-person logic on each linked part with its sequencer and union the rows."""
+    return _union([body(df, seq) for df, seq in parts])
+
+
+def _number_after_stored(df: DataFrame, order, stored: DataFrame | None, seq) -> DataFrame:
+    """Number each person's rows 1, 2, ... in ``order``, after the person's highest stored seq."""
+    out = seq.number(df, order, "seq")
+    if stored is not None:
+        top = stored.groupBy("person_id").agg(F.max("seq").alias("_max_seq"))
+        out = out.join(top, "person_id", "left").withColumn(
+            "seq", (F.col("seq") + F.coalesce(F.col("_max_seq"), F.lit(0))).cast("long")).drop("_max_seq")
+    return out
+
+
 def load_birth(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
                images: FeedImages | None = None) -> LoadResult:
     """Birth-date changes from both images of every message kind."""
-    unlinked, linked = _typed(_load_images(feed, crosswalk, images, "birth"),
-                              lambda df: df.withColumn("born_on", decode_int_date("birth_date")))
+    unlinked, parts = _typed(_load_images(feed, crosswalk, images, "birth"),
+                             lambda df: df.withColumn("born_on", decode_int_date("birth_date")))
     checks = [
         _time_check(),
         ("missing_date", "birth_date", F.col("birth_date").isNull()),
         _date_check("birth_date", "born_on"),
     ]
-    rows = merge_with_history(_valid(linked, checks).select("person_id", *ORDER, "born_on"), stored, ["born_on"])
+    rows = _per_part(parts, lambda df, seq: merge_with_history(
+        _valid(df, checks).select("person_id", *ORDER, "born_on"), stored, ["born_on"], seq))
     return LoadResult(_finish(rows, "birth"), _rejects(unlinked, "birth", checks))
 
 
 def load_sex(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
              images: FeedImages | None = None) -> LoadResult:
     """Sex changes from both images of every kind; unknown codes are dropped before comparing."""
-    unlinked, linked = _typed(_load_images(feed, crosswalk, images, "sex"),
-                              lambda df: df.withColumn("type_id", sex_type_id("sex")))
+    unlinked, parts = _typed(_load_images(feed, crosswalk, images, "sex"),
+                             lambda df: df.withColumn("type_id", sex_type_id("sex")))
     checks = [_time_check(), ("unknown_code", "sex", F.col("type_id").isNull())]
-    rows = merge_with_history(_valid(linked, checks).select("person_id", *ORDER, "type_id"), stored, ["type_id"])
+    rows = _per_part(parts, lambda df, seq: merge_with_history(
+        _valid(df, checks).select("person_id", *ORDER, "type_id"), stored, ["type_id"], seq))
     return LoadResult(_finish(rows, "sex"), _rejects(unlinked, "sex", checks))
 
 
@@ -293,11 +362,11 @@ def load_sex(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = N
 # Registration and settlement: old/new relevance, lag, first per instant
 # ---------------------------------------------------------------------------
 
-def _lagged_changes(linked: DataFrame, payload: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def _lagged_changes(linked: DataFrame, payload: Sequence[str], seq, carry: Sequence[str] = ()) -> DataFrame:
     """Lag over all linked images, keep the first row per (person, time, image), keep changes,
     then drop rows whose payload is entirely null (they still served as predecessors)."""
     order = [*ORDER, *payload, *carry]
-    lagged = with_previous(linked, payload, order, extra=["notified_at", "image"])
+    lagged = seq.lag(linked, [*payload, "notified_at", "image"], order)
     first_at_instant = (
         ~F.col("_has_prev")
         | ~F.col("_prev_notified_at").eqNullSafe(F.col("notified_at"))
@@ -310,24 +379,26 @@ def _lagged_changes(linked: DataFrame, payload: Sequence[str], carry: Sequence[s
 
 
 def _finish_changes(changes: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str],
-                    name: str) -> DataFrame:
+                    seq) -> DataFrame:
     if stored is not None:
         changes = anti_join_stored(changes, stored, ["person_id", "notified_at", *keys])
-    rows = assign_sequence(changes, order, stored)
-    return _finish(rows, name)
+    return _number_after_stored(changes, order, stored, seq)
 
 
 def load_registration(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
                       images: FeedImages | None = None) -> LoadResult:
     """Changes of (municipality, registration date) per person."""
-    unlinked, linked = _typed(
+    unlinked, parts = _typed(
         _load_images(feed, crosswalk, images, "registration"),
         lambda df: df.where("_keep_registration").withColumn("registered_on", decode_int_date("registered_date")))
     checks = [_time_check(), _date_check("registered_date", "registered_on")]
     payload = ["municipality", "registered_on"]
-    changes = _lagged_changes(_valid(linked, checks).select("person_id", *ORDER, *payload), payload)
-    rows = _finish_changes(changes, stored, payload, [*ORDER, *payload], "registration")
-    return LoadResult(rows, _rejects(unlinked, "registration", checks))
+
+    def body(df, seq):
+        changes = _lagged_changes(_valid(df, checks).select("person_id", *ORDER, *payload), payload, seq)
+        return _finish_changes(changes, stored, payload, [*ORDER, *payload], seq)
+
+    return LoadResult(_finish(_per_part(parts, body), "registration"), _rejects(unlinked, "registration", checks))
 
 
 def migration_columns(prefix: str) -> dict[str, Column]:
@@ -357,7 +428,7 @@ def with_migration(feed: DataFrame) -> DataFrame:
 def load_settlement(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
                     images: FeedImages | None = None) -> LoadResult:
     """Changes of (country, settlement date), with the direction of the message."""
-    unlinked, linked = _typed(
+    unlinked, parts = _typed(
         _load_images(feed, crosswalk, images, "settlement"),
         lambda df: df.where("_keep_settlement").withColumns({
             "country": F.col("mig_country"), "settled_on": decode_int_date("mig_date")}))
@@ -366,11 +437,14 @@ def load_settlement(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | N
         ("invalid_date", "settled_date", F.col("mig_date").isNotNull() & F.col("settled_on").isNull(), "mig_date"),
     ]
     payload = ["country", "settled_on"]
-    changes = _lagged_changes(_valid(linked, checks).select("person_id", *ORDER, *payload, "direction"), payload,
-                              carry=["direction"])
-    rows = _finish_changes(changes, stored, ["country", "direction", "settled_on"],
-                           [*ORDER, *payload, "direction"], "settlement")
-    return LoadResult(rows, _rejects(unlinked, "settlement", checks))
+
+    def body(df, seq):
+        changes = _lagged_changes(_valid(df, checks).select("person_id", *ORDER, *payload, "direction"), payload,
+                                  seq, carry=["direction"])
+        return _finish_changes(changes, stored, ["country", "direction", "settled_on"],
+                               [*ORDER, *payload, "direction"], seq)
+
+    return LoadResult(_finish(_per_part(parts, body), "settlement"), _rejects(unlinked, "settlement", checks))
 
 
 # ---------------------------------------------------------------------------
@@ -380,17 +454,20 @@ def load_settlement(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | N
 def load_death(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
                images: FeedImages | None = None) -> LoadResult:
     """Changed non-null death dates, and retractions: a kind T message dated after the previous death."""
-    unlinked, linked = _typed(
+    unlinked, parts = _typed(
         _load_images(feed, crosswalk, images, "death"),
         lambda df: df.where("_keep_death").withColumn("died_on", decode_int_date("death_date")))
     checks = [_time_check(), _date_check("death_date", "died_on")]
     order = [*ORDER, "died_on", "kind"]
-    lagged = with_previous(_valid(linked, checks).select("person_id", *ORDER, "kind", "died_on"), ["died_on"], order)
-    prev = F.col("_prev_died_on")
-    changed = F.col("died_on").isNotNull() & (prev.isNull() | (F.col("died_on") != prev))
-    retraction = (F.col("kind") == "T") & F.coalesce(F.to_date("notified_at") > F.to_date(prev), F.lit(False))
-    rows = _finish_changes(lagged.where(changed | retraction), stored, ["died_on"], order, "death")
-    return LoadResult(rows, _rejects(unlinked, "death", checks))
+
+    def body(df, seq):
+        lagged = seq.lag(_valid(df, checks).select("person_id", *ORDER, "kind", "died_on"), ["died_on"], order)
+        prev = F.col("_prev_died_on")
+        changed = F.col("died_on").isNotNull() & (prev.isNull() | (F.col("died_on") != prev))
+        retraction = (F.col("kind") == "T") & F.coalesce(F.to_date("notified_at") > F.to_date(prev), F.lit(False))
+        return _finish_changes(lagged.where(changed | retraction), stored, ["died_on"], order, seq)
+
+    return LoadResult(_finish(_per_part(parts, body), "death"), _rejects(unlinked, "death", checks))
 
 
 # ---------------------------------------------------------------------------
@@ -403,7 +480,7 @@ def load_address(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None
     non_empty = F.lit(False)
     for f in ["street_code", "house_no", "house_letter", "house_suffix", "country", "postcode"]:
         non_empty = non_empty | F.col(f).isNotNull()
-    unlinked, linked = _typed(
+    unlinked, parts = _typed(
         _load_images(feed, crosswalk, images, "address"),
         lambda df: df.where(non_empty).withColumns({
             "valid_at": decode_int_date("relation_date"),
@@ -415,22 +492,25 @@ def load_address(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None
         ("non_numeric_postcode", "postcode", is_invalid_postcode("postcode")),
         _date_check("relation_date", "valid_at"),
     ]
-    valid = _valid(linked, checks)
     # First row per distinct (person, address, valid date, time), found with a lag inside the
     # person partitioning so that the sequence window after it needs no second shuffle.
     distinct_keys = ["street_code", "house_no", "house_letter", "house_suffix", "country", "postcode",
                      "valid_at", "notified_at"]
-    lagged = with_previous(valid, [], [*distinct_keys, "image", "message_ref"], extra=distinct_keys)
-    new_group = ~F.col("_has_prev")
-    for k in distinct_keys:
-        new_group = new_group | ~F.col(k).eqNullSafe(F.col(f"_prev_{k}"))
-    firsts = lagged.where(new_group)
-    if stored is not None:
-        firsts = anti_join_stored(firsts, stored, ["person_id", "notified_at", *ADDRESS_KEYS])
     order = [F.col("valid_at").asc_nulls_last(), "notified_at", "image", "message_ref", "street_code", "house_no",
              "house_letter", "house_suffix", "country", "postcode"]
-    rows = assign_sequence(firsts, order, stored)
-    rows = rows.withColumns({"register_id": F.lit(None).cast("long"), "municipality": F.lit(None).cast("long")})
+
+    def body(df, seq):
+        lagged = seq.lag(_valid(df, checks), distinct_keys, [*distinct_keys, "image", "message_ref"])
+        new_group = ~F.col("_has_prev")
+        for k in distinct_keys:
+            new_group = new_group | ~F.col(k).eqNullSafe(F.col(f"_prev_{k}"))
+        firsts = lagged.where(new_group).drop(*[f"_prev_{k}" for k in distinct_keys], "_has_prev")
+        if stored is not None:
+            firsts = anti_join_stored(firsts, stored, ["person_id", "notified_at", *ADDRESS_KEYS])
+        return _number_after_stored(firsts, order, stored, seq)
+
+    rows = _per_part(parts, body).withColumns({
+        "register_id": F.lit(None).cast("long"), "municipality": F.lit(None).cast("long")})
     return LoadResult(_finish(rows, "address"), _rejects(unlinked, "address", checks))
 
 
