@@ -245,7 +245,8 @@ def quality_report(store, results: Mapping[str, DataFrame]) -> DataFrame:
         written = store.spark.read.parquet(store.path(name))
         parts.append(written.groupBy(_summary_rule(written).alias("rule")).agg(
             F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("audit"), "rule", "violations"))
-    out = parts[0]
+    summary = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        summary = summary.unionByName(p)
+    store.append("quality_summary", summary, "report")
+    return store.spark.read.parquet(store.path("quality_summary")).select("audit", "rule", "violations")
