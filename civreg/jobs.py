@@ -18,7 +18,7 @@ from civreg.plans import identity
 from civreg.plans import snapshot_loads as snap
 from civreg.plans.feed_loads import FEED_LOADS, LOAD_OUTPUT_COLUMNS, load_all
 from civreg.plans import batch
-from civreg.sources.storage import HistoryStore, fresh_work_dir
+from civreg.sources.storage import HistoryStore, cut_lineage, fresh_work_dir
 from civreg.sources.tables import RegisterTables
 from civreg.streaming import feed_stream, ingest
 
@@ -27,10 +27,14 @@ def _t(spark: SparkSession, folder: str) -> RegisterTables:
     return RegisterTables(spark, folder)
 
 
-def feed_histories(t: RegisterTables, names=None) -> dict[str, DataFrame]:
+def feed_histories(t: RegisterTables, names=None, materialize: bool = False) -> dict[str, DataFrame]:
     """The rows the feed loads (all six, or ``names``) append to an empty register, computed over
-    one shared image table."""
-    return {name: r.rows for name, r in load_all(t.change_feed, t.crosswalk, loads=names).items()}
+    one shared image table.  With ``materialize`` each history is checkpointed once, for jobs
+    that read the histories several times."""
+    rows = {name: r.rows for name, r in load_all(t.change_feed, t.crosswalk, loads=names).items()}
+    if materialize:
+        rows = {name: cut_lineage(df) for name, df in rows.items()}
+    return rows
 
 
 def _history(t: RegisterTables, name: str) -> DataFrame:
@@ -274,7 +278,7 @@ def person_timeline(spark, folder):
 
 
 def changed_persons_between(spark, folder):
-    return readers.changed_persons_between(feed_histories(_t(spark, folder)))
+    return readers.changed_persons_between(feed_histories(_t(spark, folder), materialize=True))
 
 
 # --- audits ------------------------------------------------------------------------
@@ -430,7 +434,7 @@ def reconcile_snapshot_with_feed(spark, folder):
 def register_quality_report(spark, folder):
     """Run every audit, write each one's violations and return the per-(audit, rule) summary."""
     t = _t(spark, folder)
-    hist = feed_histories(t)
+    hist = feed_histories(t, materialize=True)
     results = {
         "audit_references": audits.audit_references(t.crosswalk, t.deletions),
         "audit_unique_keys": audits.audit_unique_keys({"crosswalk": t.crosswalk, "deletions": t.deletions}),
