@@ -276,7 +276,7 @@ def migration_moves(spark, folder):
 
 
 def person_timeline(spark, folder):
-    return readers.person_timeline(feed_histories(_t(spark, folder)))
+    return readers.person_timeline(feed_histories(_t(spark, folder), materialize=True))
 
 
 def changed_persons_between(spark, folder):
@@ -309,7 +309,7 @@ def audit_temporal_consistency(spark, folder):
 
 
 def audit_redundancy(spark, folder):
-    return audits.audit_redundancy(feed_histories(_t(spark, folder)))
+    return audits.audit_redundancy(feed_histories(_t(spark, folder), materialize=True))
 
 
 def audit_deletion_status(spark, folder):

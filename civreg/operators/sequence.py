@@ -116,3 +116,21 @@ class RangeSequencer:
         joined = local.join(F.broadcast(carry), ["_range", self.key], "left")
         return joined.withColumn(out, (F.col("_lrn") + F.coalesce(F.col("_carried"), F.lit(0))).cast("long")).drop(
             "_range", "_lrn", "_lcnt", "_carried", "_cv")
+
+
+def split_by_weight(df: DataFrame, key: str = "person_id", heavy_rows: int = HEAVY_ROWS) -> list[tuple[DataFrame, object]]:
+    """``df`` split into (rows, sequencer) parts: ordinary keys with the hash sequencer and, only
+    when some key has more than ``heavy_rows`` rows, those keys with the range sequencer.
+
+    Counting rows per key is a map-side-combined aggregation; the heavy-key table holds at most
+    rows / heavy_rows keys, so it is broadcast.  Meant for inputs that are already materialized.
+    """
+    heavy = cut_lineage(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+                        .where(F.col("_rows") > heavy_rows).select(key))
+    if heavy.isEmpty():
+        return [(df, HashSequencer(key))]
+    marked = F.broadcast(heavy.withColumn("_heavy", F.lit(True)))
+    tagged = df.join(marked, key, "left")
+    light = tagged.where(F.col("_heavy").isNull()).drop("_heavy")
+    hot = tagged.where(F.col("_heavy").isNotNull()).drop("_heavy")
+    return [(light, HashSequencer(key)), (hot, RangeSequencer(key))]

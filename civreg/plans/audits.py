@@ -18,6 +18,7 @@ from civreg.operators.images import unpivot_images
 from civreg.operators.linking import ID_COLUMNS, link_by_any_identifier
 from civreg.functions.addresses import postcode2, postcode4
 from civreg.functions.timecodes import decode_int_date, decode_message_time
+from civreg.operators.sequence import HEAVY_ROWS, split_by_weight
 from civreg.plans.readers import municipal_moves
 
 # Payload compared by the redundancy audit, per history.
@@ -104,23 +105,26 @@ def audit_temporal_consistency(histories: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def audit_redundancy(histories: Mapping[str, DataFrame], baseline=None) -> DataFrame:
-    """Rows repeating the previous row's payload (nulls equal); rows after a pre-baseline row are exempt."""
+def audit_redundancy(histories: Mapping[str, DataFrame], baseline=None, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """Rows repeating the previous row's payload (nulls equal); rows after a pre-baseline row are exempt.
+
+    The address history keeps a row per message, so a person in a large share of all messages
+    has a long history there; such persons are split off and sequenced by range.
+    """
     parts = []
-    w = Window.partitionBy("person_id").orderBy("notified_at", "seq")
+    order = ["notified_at", "seq"]
     for name, h in histories.items():
         payload = REDUNDANCY_PAYLOAD[name]
-        lagged = h.select(
-            "person_id", "seq", "notified_at", *payload,
-            F.lag("seq").over(w).alias("previous_seq"), F.lag("notified_at").over(w).alias("_prev_at"),
-            *[F.lag(c).over(w).alias(f"_prev_{c}") for c in payload],
-        )
-        same = F.col("previous_seq").isNotNull()
-        for c in payload:
-            same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
-        if baseline is not None:
-            same = same & ~(F.col("_prev_at") < ts_literal(baseline))
-        parts.append(lagged.where(same).select(F.lit(name).alias("history"), "person_id", "seq", "previous_seq"))
+        rows = h.select("person_id", "seq", "notified_at", *payload)
+        for part, seq in split_by_weight(rows, heavy_rows=heavy_rows):
+            lagged = seq.lag(part, [*payload, "seq", "notified_at"], order)
+            same = F.col("_has_prev")
+            for c in payload:
+                same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+            if baseline is not None:
+                same = same & ~(F.col("_prev_notified_at") < ts_literal(baseline))
+            parts.append(lagged.where(same).select(F.lit(name).alias("history"), "person_id", "seq",
+                                                   F.col("_prev_seq").alias("previous_seq")))
     return _union(parts)
 
 

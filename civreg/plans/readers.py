@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from civreg.functions.timecodes import ts_literal
 from civreg.operators.history import latest_per_key, state_as_known
+from civreg.operators.sequence import HEAVY_ROWS, split_by_weight
 
 HISTORY_PAYLOAD = {
     "birth": ["born_on"],
@@ -166,17 +167,23 @@ def _summary(name: str) -> Column:
     return F.concat_ws(" ", F.lit(name), *parts)
 
 
-def person_timeline(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """All history rows of a person in canonical order, with their position and a payload summary."""
+def person_timeline(histories: Mapping[str, DataFrame], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """All history rows of a person in canonical order, with their position and a payload summary.
+
+    Persons with very long timelines are numbered by the range sequencer, so no one person's rows
+    are ordered in a single task.
+    """
     parts = [
         h.select("person_id", F.lit(name).alias("history"), "seq", "notified_at", _summary(name).alias("summary"))
         for name, h in histories.items()
     ]
     rows = _union_wide(parts)
-    w = Window.partitionBy("person_id").orderBy("notified_at", "history", "seq")
-    return rows.select(
-        "person_id", "history", "seq", "notified_at", F.row_number().over(w).cast("long").alias("position"), "summary"
-    )
+    order = ["notified_at", "history", "seq"]
+    numbered = [seq.number(part, order, "position") for part, seq in split_by_weight(rows, heavy_rows=heavy_rows)]
+    out = numbered[0]
+    for n in numbered[1:]:
+        out = out.unionByName(n)
+    return out.select("person_id", "history", "seq", "notified_at", "position", "summary")
 
 
 def changed_persons_between(histories: Mapping[str, DataFrame], from_at="2014-01-01 00:00:00",

@@ -28,3 +28,16 @@ def test_heavy_path_with_stored_rows(spark):
     stored = {name: r.rows for name, r in first.items()}
     again = load_all(t.change_feed, t.crosswalk, stored=stored, heavy_rows=20)
     assert {name: r.rows.count() for name, r in again.items()} == {name: 0 for name in again}
+
+
+def test_history_windows_split_heavy_persons(spark):
+    from civreg.plans import audits, readers
+
+    t = RegisterTables(spark, folder("sf0.001"))
+    hist = {name: r.rows for name, r in load_all(t.change_feed, t.crosswalk).items()}
+    plain_red = sorted(tuple(r) for r in audits.audit_redundancy(hist).collect())
+    split_red = sorted(tuple(r) for r in audits.audit_redundancy(hist, heavy_rows=20).collect())
+    assert plain_red == split_red
+    plain_tl = sorted(tuple(r) for r in readers.person_timeline(hist).collect())
+    split_tl = sorted(tuple(r) for r in readers.person_timeline(hist, heavy_rows=20).collect())
+    assert plain_tl == split_tl
