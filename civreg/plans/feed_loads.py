@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from civreg.functions.addresses import is_invalid_postcode, postcode2, postcode4
 from civreg.functions.codes import sex_type_id
 from civreg.functions.timecodes import decode_int_date, decode_message_time
-from civreg.operators.history import anti_join_stored, changed_from_previous, with_previous
+from civreg.operators.history import anti_join_stored, changed_from_previous
 from civreg.operators.images import HEADER, relevant_image_flags, unpivot_images
 from civreg.operators.linking import ID_COLUMNS, crosswalk_codes
 from civreg.operators.sequence import HEAVY_ROWS, HashSequencer, RangeSequencer
@@ -112,7 +112,7 @@ def merge_with_history(batch: DataFrame, stored: DataFrame | None, payload: Sequ
     message_ref or seq.  Stored rows equal to a batch row in (person, time,
     payload) are left out of that order; batch rows equal to a stored row are
     not appended again.  Seq continues after the person's highest stored seq.
-    All windows share one partitioning by person.
+    Per-person order runs on ``seq`` (hash or range sequencer).
     """
     payload = list(payload)
     if stored is None:
@@ -121,33 +121,34 @@ def merge_with_history(batch: DataFrame, stored: DataFrame | None, payload: Sequ
         kept = ordered.where(~F.col("_has_prev") | _differs(payload))
         return seq.number(kept, [*ORDER, *payload], "seq").drop(*[c for c in kept.columns if c.startswith("_")])
 
+    seq = seq or HashSequencer()
+    if isinstance(seq, RangeSequencer):
+        # Only the stored rows of this part's (few, heavy) persons take part.
+        stored = stored.join(F.broadcast(batch.select("person_id").distinct()), "person_id", "left_semi")
     b = batch.select(
         "person_id", "notified_at", *payload,
         F.when(F.col("image") == 0, F.lit(0)).otherwise(F.lit(2)).alias("_origin"),
-        F.col("message_ref").alias("_tie"), "image", "message_ref", F.lit(None).cast("long").alias("seq"),
-    )
-    s = stored.select(
-        "person_id", "notified_at", *payload, F.lit(1).alias("_origin"), F.col("seq").alias("_tie"),
-        F.lit(None).cast("int").alias("image"), F.lit(None).cast("long").alias("message_ref"), "seq",
+        F.col("message_ref").alias("_tie"),
     )
+    s = stored.select("person_id", "notified_at", *payload, F.lit(1).alias("_origin"), F.col("seq").alias("_tie"))
     both = b.unionByName(s)
+    # Equal (person, time, payload) groups: spread by time and payload, so no person is one task.
     same = Window.partitionBy("person_id", "notified_at", *payload)
-    person = Window.partitionBy("person_id")
     both = both.withColumns({
         "_batch_here": F.max((F.col("_origin") != 1).cast("int")).over(same),
         "_stored_here": F.max((F.col("_origin") == 1).cast("int")).over(same),
-        "_max_seq": F.max("seq").over(person),
     })
     interleaved = both.where((F.col("_origin") != 1) | (F.col("_batch_here") == 0))
     order = ["notified_at", "_origin", "_tie", *payload]
-    ordered = with_previous(interleaved, payload, order)
+    ordered = seq.lag(interleaved, payload, order)
     kept = ordered.where(
         (F.col("_origin") != 1) & (~F.col("_has_prev") | _differs(payload)) & (F.col("_stored_here") == 0)
     )
-    w = Window.partitionBy("person_id").orderBy(*order)
-    return kept.withColumn(
-        "seq", (F.row_number().over(w) + F.coalesce(F.col("_max_seq"), F.lit(0))).cast("long")
-    ).drop(*[c for c in kept.columns if c.startswith("_")])
+    numbered = seq.number(kept.drop(*[f"_prev_{p}" for p in payload], "_has_prev"), order, "seq")
+    top = stored.groupBy("person_id").agg(F.max("seq").alias("_max_seq"))
+    out = numbered.join(top, "person_id", "left").withColumn(
+        "seq", (F.col("seq") + F.coalesce(F.col("_max_seq"), F.lit(0))).cast("long"))
+    return out.select("person_id", "seq", "notified_at", *payload)
 
 
 def _differs(payload: Sequence[str]) -> Column:
