@@ -197,8 +197,7 @@ def lookup_failure_reasons(spark, folder):
 
 def enrich_address_history(spark, folder):
     t = _t(spark, folder)
-    # The history is read twice (as probes and as the rows to report), so it is computed once.
-    return addr.enrich_address_history(cut_lineage(_history(t, "address")), *_register(t))
+    return addr.enrich_address_history(_history(t, "address"), *_register(t))
 
 
 def address_numbers_as_of(spark, folder):
@@ -225,13 +224,11 @@ def _address_as_known(addresses: DataFrame, at) -> DataFrame:
 def population_by_neighbourhood_as_of(spark, folder, at=readers.DEFAULT_AT):
     t = _t(spark, folder)
     hist = feed_histories(t, ["death", "address"])
-    known = cut_lineage(
-        _address_as_known(hist["address"], at).join(_active(t, at, hist["death"]), "person_id", "left_semi"))
+    known = _address_as_known(hist["address"], at).join(_active(t, at, hist["death"]), "person_id", "left_semi")
     probes = addr.history_probes(known).withColumn("as_of", ts_literal(at))
     cycles = addr.unify_object_cycles(t.dwelling_cycles, t.berth_cycles, t.pitch_cycles)
-    found = addr.lookup(probes, t.address_numbers, t.streets, t.object_links, cycles, t.neighbourhoods,
-                        key=("person_id", "seq"))
-    rows = known.select("person_id", "seq").join(found, ["person_id", "seq"], "left")
+    rows = addr.lookup_each(probes, ("person_id", "seq"), t.address_numbers, t.streets, t.object_links, cycles,
+                            t.neighbourhoods)
     return rows.groupBy("neighbourhood_id").agg(
         F.max("neighbourhood_code").alias("neighbourhood_code"), F.count_distinct("person_id").alias("persons"))
 
