@@ -388,7 +388,7 @@ def land_change_feed(spark, folder):
     t = _t(spark, folder)
     store = _store(spark, "landing")
     batch.land_feed(store, t.change_feed, batch.batch_id_of(t.change_feed, "feed"))
-    return spark.read.parquet(store.path("feed")).select(*batch.LANDED_SCHEMA.fieldNames())
+    return store.read("feed").select(*batch.LANDED_SCHEMA.fieldNames())
 
 
 def process_feed_batch(spark, folder):
@@ -458,7 +458,7 @@ def stream_feed_landing(spark, folder):
     store = _store(spark, "stream-landing")
     stream = feed_stream.read_feed_stream(spark, folder)
     feed_stream.run_to_end(lambda: feed_stream.land_feed_stream(stream, store, store.path("_checkpoint")))
-    return spark.read.parquet(store.path("feed")).select(*batch.LANDED_SCHEMA.fieldNames())
+    return store.read("feed").select(*batch.LANDED_SCHEMA.fieldNames())
 
 
 def stream_feed_quarantine(spark, folder):
@@ -492,4 +492,4 @@ def ingest_change_stream(spark, folder):
     store = _store(spark, "stream-ingest")
     stream = feed_stream.read_feed_stream(spark, folder)
     feed_stream.run_to_end(lambda: ingest.ingest_stream(stream, t.crosswalk, store, store.path("_checkpoint")))
-    return spark.read.parquet(store.path("ingest_report")).select("epoch", "target_table", "rows_added")
+    return store.read("ingest_report").select("epoch", "target_table", "rows_added")

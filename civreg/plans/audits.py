@@ -246,11 +246,11 @@ def quality_report(store, results: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in results.items():
         store.append(name, df, "report")
-        written = store.spark.read.parquet(store.path(name))
+        written = store.read(name)
         parts.append(written.groupBy(_summary_rule(written).alias("rule")).agg(
             F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("audit"), "rule", "violations"))
     summary = parts[0]
     for p in parts[1:]:
         summary = summary.unionByName(p)
     store.append("quality_summary", summary, "report")
-    return store.spark.read.parquet(store.path("quality_summary")).select("audit", "rule", "violations")
+    return store.read("quality_summary").select("audit", "rule", "violations")

@@ -85,7 +85,7 @@ def resolve_and_store(spark: SparkSession, store: HistoryStore, pairs: DataFrame
         "persons": store.append("persons", res.persons, batch_id, PERSONS_SCHEMA),
     }
     store.append("ledger", res.processed_pairs, batch_id, LEDGER_SCHEMA)
-    written = spark.read.parquet(f"{store.path('crosswalk')}/batch={batch_id}")
+    written = store.read_batch("crosswalk", batch_id)
     extended = known.unionByName(written.select(*schemas.CROSSWALK.fieldNames()))
     return extended, counts
 
@@ -95,7 +95,7 @@ def process_feed_batch(spark: SparkSession, store: HistoryStore, feed: DataFrame
     """Land, resolve persons, then load the six histories of one feed batch."""
     batch_id = batch_id or batch_id_of(feed, "feed")
     _, n_rejected = land_feed(store, feed, batch_id)
-    landed = spark.read.parquet(f"{store.path('feed')}/batch={batch_id}").select(*schemas.FEED_COLUMNS)
+    landed = store.read_batch("feed", batch_id).select(*schemas.FEED_COLUMNS)
     extended, counts = resolve_and_store(spark, store, identity.feed_pairs(landed), crosswalk, batch_id)
     stored = {name: store.read(name, schemas.history_schema(name), exclude_batch=batch_id) for name in FEED_LOADS}
     results = load_all(landed, extended, stored)

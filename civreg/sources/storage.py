@@ -1,12 +1,14 @@
 """Append-only history storage on a shared file system.
 
-Parquet tables cannot ``MERGE``, so appends are made idempotent by layout: every
-load writes its rows into its own batch folder ``<root>/<table>/batch=<id>``
-with ``mode("overwrite")``.  Spark's output committer only publishes a batch
-folder when the whole job succeeds, so a failed or repeated run of the same
-batch replaces that folder instead of adding a second copy.  Readers see the
-union of all committed batches; a rerun of batch ``id`` reads the table without
-its own earlier attempt, so it recomputes exactly the same rows.
+Parquet tables cannot ``MERGE``, so appends are made idempotent by layout.
+Every load writes its rows for one batch into a new attempt folder
+``<root>/<table>/batch=<id>/attempt=<uuid>``; once the write has succeeded it
+appends a line to the table's commit log ``<root>/<table>/_commits``.  Readers
+take, per batch id, the latest committed attempt and ignore the rest, so a
+failed run (no commit) or a repeated run of the same batch (a newer commit)
+never shows twice.  Nothing is ever deleted or overwritten; superseded
+attempts stay on disk until a maintenance job removes them.  A rerun of batch
+``id`` reads the table without that batch, so it recomputes the same rows.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.storagelevel import StorageLevel
 
 BATCH_COLUMN = "batch"
+COMMIT_SCHEMA = "batch string, attempt string, rows long, committed_at timestamp_ntz"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,7 +45,7 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 class HistoryStore:
-    """A folder of append-only tables, each a set of committed batch folders."""
+    """A folder of append-only tables, each a set of committed batch attempts."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -51,16 +54,44 @@ class HistoryStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, table: str, schema: T.StructType, exclude_batch: str | None = None) -> DataFrame:
-        """All committed rows of a table (empty with ``schema`` when nothing is stored yet)."""
+    def _attempt_path(self, table: str, batch_id: str, attempt: str) -> str:
+        return f"{self.path(table)}/{BATCH_COLUMN}={batch_id}/attempt={attempt}"
+
+    def committed(self, table: str, exclude_batch: str | None = None) -> list[tuple[str, str]]:
+        """(batch id, attempt) of the latest committed attempt of every batch.
+
+        The commit log has one line per successful write, so this small list is
+        read to the driver to choose the files to scan.
+        """
         try:
-            df = self.spark.read.parquet(self.path(table))
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path(table)}/_commits")
         except AnalysisException:
+            return []
+        latest = log.groupBy(BATCH_COLUMN).agg(
+            F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+        return [(r[BATCH_COLUMN], r["attempt"]) for r in latest.collect() if r[BATCH_COLUMN] != exclude_batch]
+
+    def read(self, table: str, schema: T.StructType | None = None, exclude_batch: str | None = None) -> DataFrame:
+        """All committed rows of a table (with a ``batch`` column when no ``schema`` is given);
+        empty with ``schema`` when nothing is stored yet."""
+        chosen = self.committed(table, exclude_batch)
+        if not chosen:
+            if schema is None:
+                raise ValueError(f"table {table} has no committed batch")
             return empty_frame(self.spark, schema)
-        if exclude_batch is not None and BATCH_COLUMN in df.columns:
-            df = df.where(F.col(BATCH_COLUMN) != F.lit(exclude_batch))
+        paths = [self._attempt_path(table, b, a) for b, a in chosen]
+        df = self.spark.read.option("basePath", self.path(table)).parquet(*paths).drop("attempt")
+        if schema is None:
+            return df
         return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
+    def read_batch(self, table: str, batch_id: str) -> DataFrame:
+        """The committed rows of one batch."""
+        chosen = [(b, a) for b, a in self.committed(table) if b == batch_id]
+        if not chosen:
+            raise ValueError(f"batch {batch_id} of {table} is not committed")
+        return self.spark.read.parquet(self._attempt_path(table, *chosen[0]))
+
     def append(
         self,
         table: str,
@@ -69,7 +100,7 @@ class HistoryStore:
         schema: T.StructType | None = None,
         stored_at: F.Column | None = None,
     ) -> int:
-        """Write ``rows`` as batch ``batch_id`` of ``table`` and return the number of rows written.
+        """Write ``rows`` as a new attempt of batch ``batch_id``, commit it, return its row count.
 
         ``stored_at`` is stamped when the rows carry that column and do not fill it.
         """
@@ -86,9 +117,14 @@ class HistoryStore:
                 else:
                     cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             out = rows.select(cols)
-        target = f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
-        out.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target).count()
+        attempt = "a" + uuid.uuid4().hex
+        target = self._attempt_path(table, batch_id, attempt)
+        out.write.mode("errorifexists").parquet(target)
+        n = self.spark.read.parquet(target).count()
+        commit = self.spark.createDataFrame([(batch_id, attempt, n)], "batch string, attempt string, rows long")
+        commit.withColumn("committed_at", F.localtimestamp()).write.mode("append").json(
+            f"{self.path(table)}/_commits")
+        return n
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def latest_state_stream(stream: DataFrame, crosswalk: DataFrame, store: HistoryS
 
 def read_latest_state(store: HistoryStore) -> DataFrame:
     """Fold the update batches into one row per person (the latest (time, message_ref) wins)."""
-    updates = store.spark.read.parquet(store.path("latest_state_updates"))
+    updates = store.read("latest_state_updates")
     cols = ["notified_at", "message_ref", *LATEST_STATE_COLUMNS]
     return updates.groupBy("person_id").agg(F.max(F.struct(*cols)).alias("s")).select("person_id", "s.*")
 
@@ -124,7 +124,7 @@ def volume_stream(stream: DataFrame, store: HistoryStore, checkpoint: str, avail
 
 def read_volume(store: HistoryStore) -> DataFrame:
     """Latest count per (day, kind): counts only grow, so the maximum over updates is the current one."""
-    updates = store.spark.read.parquet(store.path("volume_updates"))
+    updates = store.read("volume_updates")
     return updates.groupBy("day", "kind").agg(F.max("messages").alias("messages"))
 
 

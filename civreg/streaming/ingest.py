@@ -46,7 +46,7 @@ def ingest_batch(store: HistoryStore, batch: DataFrame, crosswalk: DataFrame, ba
     """Retain, resolve and load one batch of messages; returns rows added per table."""
     spark = store.spark
     n_landed, n_rejected = land_feed(store, batch, batch_id)
-    landed = spark.read.parquet(f"{store.path('feed')}/batch={batch_id}").select(*schemas.FEED_COLUMNS)
+    landed = store.read_batch("feed", batch_id).select(*schemas.FEED_COLUMNS)
     extended, counts = resolve_and_store(spark, store, identity.feed_pairs(landed), crosswalk, batch_id)
     extended = extended.transform(cut_lineage)
     touched = link_by_any_identifier(

@@ -13,7 +13,7 @@ HISTORIES = ["birth", "sex", "registration", "settlement", "death", "address"]
 
 
 def _total(store, table):
-    return store.spark.read.parquet(store.path(table)).count()
+    return store.read(table).count()
 
 
 def test_feed_batch_retry_and_redelivery(spark):

@@ -76,7 +76,7 @@ def test_stream_ingestion_in_one_batch_equals_batch_processing(spark):
     feed_stream.run_to_end(lambda: ingest.ingest_stream(stream, t.crosswalk, stream_store,
                                                         stream_store.path("_ck")))
     for name in ("crosswalk", "persons", "birth", "sex", "registration", "settlement", "death", "address"):
-        a = sorted(tuple(r) for r in spark.read.parquet(batch_store.path(name)).drop("batch", "stored_at").collect())
-        b = sorted(tuple(r) for r in spark.read.parquet(stream_store.path(name)).drop("batch", "stored_at").collect())
+        a = sorted(tuple(r) for r in batch_store.read(name).drop("batch", "stored_at").collect())
+        b = sorted(tuple(r) for r in stream_store.read(name).drop("batch", "stored_at").collect())
         assert a == b, name
         assert len(a) == counts[name]

@@ -56,7 +56,7 @@ def test_landing_resumes_without_loss_or_duplicates(spark):
     # A third start with nothing new adds nothing.
     feed_stream.run_to_end(lambda: feed_stream.land_feed_stream(
         feed_stream.read_feed_stream(spark, src), store, checkpoint))
-    landed = spark.read.parquet(store.path("feed")).drop("batch")
+    landed = store.read("feed").drop("batch")
     expected, _ = feed_views.land_change_feed(feed)
     assert _sorted(landed.select(*expected.columns)) == _sorted(expected)
 
@@ -91,4 +91,4 @@ def test_latest_state_stream_keeps_state_across_batches(spark):
     feed_stream.run_to_end(lambda: feed_stream.latest_state_stream(stream, t.crosswalk, one_batch,
                                                                    one_batch.path("_ck")))
     assert _sorted(feed_stream.read_latest_state(store)) == _sorted(feed_stream.read_latest_state(one_batch))
-    assert spark.read.parquet(store.path("latest_state_updates")).select("batch").distinct().count() == 3
+    assert store.read("latest_state_updates").select("batch").distinct().count() == 3
