@@ -2,7 +2,7 @@
 
 Each audit returns its violations as rows; none stops a load.  Row-sequence
 rules (alternation, chains, redundancy) use windows partitioned by person;
-reference and key rules are anti-joins and grouped counts.
+referential and key rules are anti-joins and grouped counts.
 """
 
 from __future__ import annotations
