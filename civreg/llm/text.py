@@ -6,7 +6,10 @@ to carriage return; letters A-Z are folded, all other characters are kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,12 @@ _POWERS: dict[int, np.ndarray] = {}
 
 
 def folded(text: str | Column) -> Column:
-    """The text with A-Z in lower case; a null text is empty."""
-    return F.coalesce(F.translate(text, UPPER, LOWER), F.lit(""))
+    """The text with A-Z in lower case; a null text is empty.
+
+    ``lower`` is much faster than ``translate`` and does the same to pure ASCII.
+    """
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.coalesce(F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER)), F.lit(""))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,14 +78,43 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One 64-bit hash per word of an encoded text, in order, after folding A-Z."""
+#: Bytes that end a token: all of ASCII but letters and digits.
+_IS_BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
+def _hashed_runs(text: bytes, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(text.lower(), dtype=np.uint8)
     if not len(data):
-        return np.empty(0, dtype=np.uint64)
-    edges = np.flatnonzero(np.diff(~_IS_SPACE[data], prepend=False, append=False))
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+    edges = np.flatnonzero(np.diff(~breaks[data], prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    return mix(span_hash(prefix_hash(data), starts, ends) + (ends - starts).astype(np.uint64))
+    return mix(span_hash(prefix_hash(data), starts, ends) + (ends - starts).astype(np.uint64)), starts
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """One 64-bit hash per word of an encoded text, in order, after folding A-Z."""
+    return _hashed_runs(text, _IS_SPACE)[0]
+
+
+def token_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and byte offsets of the tokens of a text: its words without punctuation, Latin letters folded."""
+    if b"\xc3" in text:
+        data = np.frombuffer(text, dtype=np.uint8).copy()
+        after = data[1:]
+        after[(data[:-1] == 0xC3) & (after >= 0x80) & (after <= 0x9E)] += 0x20
+        text = data.tobytes()
+    return _hashed_runs(text, _IS_BREAK)
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the binary column ``text`` by ``size``, its number of words; for ``mapInArrow``."""
+    for batch in batches:
+        size = []
+        for text in batch.column("text"):
+            inside = ~_IS_SPACE[np.frombuffer(text.as_py() or b"", dtype=np.uint8)]
+            size.append(int(inside[:1].sum()) + int(np.count_nonzero(inside[1:] & ~inside[:-1])))
+        at = batch.schema.get_field_index("text")
+        yield batch.set_column(at, "size", pa.array(size, pa.int64()))
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
