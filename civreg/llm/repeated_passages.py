@@ -36,6 +36,8 @@ from civreg.llm.text import mix, prefix_hash, read_table, span_hash
 LENGTH = 50
 ANCHOR = 20
 SHARD_BYTES = 8 << 20
+#: A bucket's suffixes take far more memory than a shard's text, so there are more buckets than shards.
+BUCKETS_PER_SHARD = 4
 _SLICE = 1 << 20
 
 
@@ -271,13 +273,14 @@ def remove_repeated_passages(
     shards = max(1, math.ceil(total / SHARD_BYTES))
     texts = texts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
     by_shard = texts.groupBy("shard")
+    buckets = BUCKETS_PER_SHARD * shards
     shared = (
-        by_shard.applyInArrow(_fingerprints(length, anchor, shards), _FINGERPRINTS)
+        by_shard.applyInArrow(_fingerprints(length, anchor, buckets), _FINGERPRINTS)
         .groupBy("bucket").applyInArrow(_shared_anchors, "bucket long, shard long, anchors binary")
     )
     cuts = (
         by_shard.cogroup(shared.groupBy("shard"))
-        .applyInArrow(_send_stretches(length, anchor, shards), _STRETCHES)
+        .applyInArrow(_send_stretches(length, anchor, buckets), _STRETCHES)
         .groupBy("bucket").applyInArrow(_sort_suffixes(length), "shard long, cut_from binary, cut_to binary")
     )
     return by_shard.cogroup(cuts.groupBy("shard")).applyInArrow(
