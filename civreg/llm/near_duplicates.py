@@ -12,6 +12,8 @@ Texts with equal words are one representative (the smallest id).  Within an
 index key, all members are first compared with one pivot only; once the
 confirmed links have been joined into components, only members of different
 components are compared, so a large group of copies never yields all its pairs.
+Of these, pairs whose one-bit MinHash sketches differ in more bits than a link
+can (but for one in 300,000) are left out as part of the join.
 """
 
 from __future__ import annotations
@@ -30,33 +32,42 @@ from civreg.operators.components import connected_components
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
 CHUNKS, PER_CHUNK, ERRORS = 6, 3, 1
+SKETCH_BITS = 256
+_ROWS_AT_ONCE = 4096
 
 
 def _signatures(words: int):
     size = CHUNKS * PER_CHUNK
     rng = np.random.default_rng(11)
-    factors = rng.integers(1, 1 << 63, size, dtype=np.uint64) | np.uint64(1)
+    factors = rng.integers(1, 1 << 31, size + SKETCH_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    masks = rng.integers(0, 1 << 32, size + SKETCH_BITS, dtype=np.uint32)
     folds = rng.integers(1, 1 << 63, 2, dtype=np.uint64) | np.uint64(1)
     kept = [(c, [c * PER_CHUNK + i for i in pos])
             for c in range(CHUNKS) for pos in combinations(range(PER_CHUNK), PER_CHUNK - ERRORS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, content, keys = [], [], []
+            n, content, keys, sketches = [], [], [], []
             for text in batch.column("text"):
                 s = shingle_set(text.as_py() or b"", words)
                 n.append(len(s))
                 if not len(s):
                     content.append(None)
                     keys.append([])
+                    sketches.append(None)
                     continue
                 content.append(b"".join(((s * f) >> np.uint64(7)).sum(dtype=np.uint64).tobytes() for f in folds))
-                low = np.array([((s * f) >> np.uint64(32)).min() for f in factors], dtype=np.uint64)
+                short = (s >> np.uint64(32)).astype(np.uint32)[:, None]
+                low = np.min([(short[i:i + _ROWS_AT_ONCE] * factors ^ masks).min(0)
+                              for i in range(0, len(short), _ROWS_AT_ONCE)], 0)
+                sketches.append(np.packbits((low[size:] >> np.uint32(6)) & np.uint32(1)).view(np.int64).tolist())
+                low = low[:size].astype(np.uint64)
                 keys.append([int((low[p[0]] << np.uint64(32) | low[p[1]]).astype(np.int64)) ^ i
                              for i, (_, p) in enumerate(kept)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(n, pa.int64()), pa.array(content, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], names=["id", "n", "content", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                names=["id", "n", "content", "keys", "sketch"])
 
     return run
 
@@ -96,10 +107,11 @@ def near_duplicates(
     """
     percent = round(100 * similarity)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    signed = staged(texts.mapInArrow(_signatures(words), "id long, n long, content binary, keys array<long>"),
-                    "signatures")
+    signed = staged(texts.mapInArrow(
+        _signatures(words), "id long, n long, content binary, keys array<long>, sketch array<long>"), "signatures")
     distinct = signed.where("n > 0").groupBy("content").agg(
-        F.min("id").alias("id"), F.min("n").alias("n"), F.min_by("keys", "id").alias("keys"))
+        F.min("id").alias("id"), F.min("n").alias("n"), F.min_by("keys", "id").alias("keys"),
+        F.min_by("sketch", "id").alias("sketch"))
     index = distinct.select("id", "n", F.explode("keys").alias("key"))
     pivots = index.groupBy("key").agg(F.min_by(F.struct("id", "n"), "id").alias("pivot"), F.count("*").alias("size"))
     index = staged(
@@ -119,6 +131,11 @@ def near_duplicates(
     def comparable(a: str, b: str):
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
+    unlike = SKETCH_BITS * (1 - similarity) / 2
+    most = unlike + 4.5 * (unlike * (1 + similarity) / 2) ** 0.5
+    different_bits = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_x")[i]))
+                          for i in range(SKETCH_BITS // 64)), F.lit(0))
+
     stars = index.where((F.col("id") != F.col("pivot.id")) & comparable("n", "pivot.n")).select(
         F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct()
     links = staged(confirmed(stars), "pivot-links")
@@ -130,13 +147,14 @@ def near_duplicates(
     shares = placed.groupBy("key", "part").agg(F.count("*").alias("size"))
     mixed = shares.groupBy("key").agg(
         F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    rows = placed.join(mixed.select("key", "main"), "key")
-    small = rows.where("part <> main").select("key", F.col("id").alias("x"), F.col("n").alias("nx"),
-                                              F.col("part").alias("px"))
+    rows = placed.join(mixed.select("key", "main"), "key").join(distinct.select("id", "sketch"), "id")
+    small = rows.where("part <> main").select(
+        "key", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("part").alias("px"),
+        F.col("sketch").alias("sketch_x"))
     rest = (
         small.join(rows, "key")
         .where((F.col("part") != F.col("px")) & ((F.col("part") == F.col("main")) | (F.col("px") < F.col("part")))
-               & comparable("n", "nx"))
+               & comparable("n", "nx") & (different_bits <= most))
         .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
