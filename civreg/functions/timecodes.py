@@ -34,7 +34,7 @@ def decode_message_time(message_time: Column | str) -> Column:
     s = message_time_digits(message_time)
 
     def part(start: int, length: int) -> Column:
-        return F.substring(s, start, length).cast("int")
+        return F.substring(s, start, length).try_cast("int")
 
     seconds = (part(13, 2) < F.lit(60)) & F.regexp_like(s, F.lit("^[0-9]{16}$"))
     ts = F.try_make_timestamp_ntz(
@@ -43,7 +43,7 @@ def decode_message_time(message_time: Column | str) -> Column:
         part(7, 2),
         part(9, 2),
         part(11, 2),
-        (F.substring(s, 13, 4).cast("int") / F.lit(100)).cast("decimal(8,6)"),
+        (F.substring(s, 13, 4).try_cast("int") / F.lit(100)).cast("decimal(8,6)"),
     )
     return F.when(seconds, ts)
 

@@ -63,7 +63,9 @@ def link_by_any_identifier(
     mapping = pair_person_map(pairs_from if pairs_from is not None else rows, crosswalk, ids)
     renamed = mapping.select(*[F.col(i).alias(f"_map_{i}") for i in ids], "person_id")
     cond = [rows[i].eqNullSafe(renamed[f"_map_{i}"]) for i in ids]
-    return rows.join(renamed, cond, "inner").drop(*[f"_map_{i}" for i in ids])
+    # Rows without any identifier link to nobody; kept, they would all meet under one key.
+    known = rows.where(F.coalesce(*[F.col(i) for i in ids]).isNotNull())
+    return known.join(renamed, cond, "inner").drop(*[f"_map_{i}" for i in ids])
 
 
 def unlinked_rows(rows: DataFrame, crosswalk: DataFrame, ids: Sequence[str] = ID_COLUMNS) -> DataFrame:

@@ -41,8 +41,10 @@ def read_change_feed(
         return raw.select(
             [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.CHANGE_FEED.fields]
         )
-    df = reader.schema(schemas.CHANGE_FEED).format(fmt).load(path)
-    return df.withColumnsRenamed(rename) if rename else df
+    if rename:
+        raw = reader.format(fmt).load(path).withColumnsRenamed(rename)
+        return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.CHANGE_FEED.fields])
+    return reader.schema(schemas.CHANGE_FEED).format(fmt).load(path)
 
 
 def read_snapshots(spark: SparkSession, path: str, years: Iterable[int] | None = None) -> DataFrame:

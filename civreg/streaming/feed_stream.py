@@ -32,11 +32,11 @@ LATEST_STATE_COLUMNS = ["municipality", "street_code", "house_no", "house_letter
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "change_feed*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change feed files of ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schemas.CHANGE_FEED).option("pathGlobFilter", file_glob)
+    """The change feed of ``folder`` as a stream, with the declared schema; each match is a file or a folder of files."""
+    reader = spark.readStream.schema(schemas.CHANGE_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
