@@ -12,8 +12,10 @@ Texts with equal words are one representative (the smallest id).  Within an
 index key, all members are first compared with one pivot only; once the
 confirmed links have been joined into components, only members of different
 components are compared, so a large group of copies never yields all its pairs.
-Of these, pairs whose one-bit MinHash sketches differ in more bits than a link
-can (but for one in 300,000) are left out as part of the join.
+Two sketches leave out unlike pairs as part of the join.  One keeps, per bit,
+whether an odd number of shingles fall on it: sets differ in at least as many
+shingles as bits, so no link is lost.  It fills up with long texts, where
+one-bit MinHash values tell: a link differs in too many of them once in 300,000.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
 CHUNKS, PER_CHUNK, ERRORS = 6, 3, 1
 SKETCH_BITS = 256
+PARITY_BITS = 1024
 _ROWS_AT_ONCE = 4096
 
 
@@ -47,7 +50,7 @@ def _signatures(words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, content, keys, sketches = [], [], [], []
+            n, content, keys, sketches, parities = [], [], [], [], []
             for text in batch.column("text"):
                 s = shingle_set(text.as_py() or b"", words)
                 n.append(len(s))
@@ -55,8 +58,11 @@ def _signatures(words: int):
                     content.append(None)
                     keys.append([])
                     sketches.append(None)
+                    parities.append(None)
                     continue
                 content.append(b"".join(((s * f) >> np.uint64(7)).sum(dtype=np.uint64).tobytes() for f in folds))
+                odd = np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64).tolist())
                 short = (s >> np.uint64(32)).astype(np.uint32)[:, None]
                 low = np.min([(short[i:i + _ROWS_AT_ONCE] * factors ^ masks).min(0)
                               for i in range(0, len(short), _ROWS_AT_ONCE)], 0)
@@ -66,8 +72,9 @@ def _signatures(words: int):
                              for i, (_, p) in enumerate(kept)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(n, pa.int64()), pa.array(content, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                names=["id", "n", "content", "keys", "sketch"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
+                 pa.array(parities, pa.list_(pa.int64()))],
+                names=["id", "n", "content", "keys", "sketch", "parity"])
 
     return run
 
@@ -108,10 +115,11 @@ def near_duplicates(
     percent = round(100 * similarity)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     signed = staged(texts.mapInArrow(
-        _signatures(words), "id long, n long, content binary, keys array<long>, sketch array<long>"), "signatures")
+        _signatures(words), "id long, n long, content binary, keys array<long>, sketch array<long>, parity array<long>"),
+        "signatures")
     distinct = signed.where("n > 0").groupBy("content").agg(
         F.min("id").alias("id"), F.min("n").alias("n"), F.min_by("keys", "id").alias("keys"),
-        F.min_by("sketch", "id").alias("sketch"))
+        F.min_by("sketch", "id").alias("sketch"), F.min_by("parity", "id").alias("parity"))
     index = distinct.select("id", "n", F.explode("keys").alias("key"))
     pivots = index.groupBy("key").agg(F.min_by(F.struct("id", "n"), "id").alias("pivot"), F.count("*").alias("size"))
     index = staged(
@@ -133,8 +141,12 @@ def near_duplicates(
 
     unlike = SKETCH_BITS * (1 - similarity) / 2
     most = unlike + 4.5 * (unlike * (1 + similarity) / 2) ** 0.5
-    different_bits = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_x")[i]))
-                          for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+    def different_bits(name: str, bits: int):
+        return sum((F.bit_count(F.col(name)[i].bitwiseXOR(F.col(f"{name}_x")[i])) for i in range(bits // 64)), F.lit(0))
+
+    may_link = (different_bits("sketch", SKETCH_BITS) <= most) & (
+        (100 + percent) * different_bits("parity", PARITY_BITS) <= (100 - percent) * (F.col("n") + F.col("nx")))
 
     stars = index.where((F.col("id") != F.col("pivot.id")) & comparable("n", "pivot.n")).select(
         F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct()
@@ -147,14 +159,14 @@ def near_duplicates(
     shares = placed.groupBy("key", "part").agg(F.count("*").alias("size"))
     mixed = shares.groupBy("key").agg(
         F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    rows = placed.join(mixed.select("key", "main"), "key").join(distinct.select("id", "sketch"), "id")
+    rows = placed.join(mixed.select("key", "main"), "key").join(distinct.select("id", "sketch", "parity"), "id")
     small = rows.where("part <> main").select(
         "key", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("part").alias("px"),
-        F.col("sketch").alias("sketch_x"))
+        F.col("sketch").alias("sketch_x"), F.col("parity").alias("parity_x"))
     rest = (
         small.join(rows, "key")
         .where((F.col("part") != F.col("px")) & ((F.col("part") == F.col("main")) | (F.col("px") < F.col("part")))
-               & comparable("n", "nx") & (different_bits <= most))
+               & comparable("n", "nx") & may_link)
         .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
