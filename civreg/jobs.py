@@ -1,8 +1,10 @@
 """Ready-to-run jobs: each takes a ``SparkSession`` and the folder holding the raw
 register tables (``<folder>/<table>.parquet``) and returns the result DataFrame.
 
-Jobs that write (landing, batch loads, streams) put their tables in a fresh
-folder under the session's ``spark.checkpoint.dir`` and return what they wrote.
+Jobs that write (landing, batch loads, streams) put their tables in the folder
+``store_folder`` and return what it holds.  Given the same folder again, they
+go on from there: streams resume, and input already stored adds nothing.
+Without it they start afresh under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -379,27 +381,30 @@ def late_message_report(spark, folder):
 
 # --- jobs that write the register ------------------------------------------------------
 
-def _store(spark, purpose: str) -> HistoryStore:
-    return HistoryStore(spark, fresh_work_dir(spark, purpose))
+def _store(spark, purpose: str, store_folder: str | None = None) -> HistoryStore:
+    return HistoryStore(spark, store_folder or fresh_work_dir(spark, purpose))
 
 
-def land_change_feed(spark, folder):
+def land_change_feed(spark, folder, store_folder: str | None = None):
     """Land the feed into a typed table (rejects beside it) and return the landed rows."""
     t = _t(spark, folder)
-    store = _store(spark, "landing")
-    batch.land_feed(store, t.change_feed, batch.batch_id_of(t.change_feed, "feed"))
+    store = _store(spark, "landing", store_folder)
+    batch_id = batch.batch_id_of(t.change_feed, "feed")
+    if not store.has_batch(batch_id):
+        with store.one_commit():
+            batch.land_feed(store, t.change_feed, batch_id)
     return store.read("feed").select(*batch.LANDED_SCHEMA.fieldNames())
 
 
-def process_feed_batch(spark, folder):
+def process_feed_batch(spark, folder, store_folder: str | None = None):
     t = _t(spark, folder)
-    store = _store(spark, "feed-batch")
+    store = _store(spark, "feed-batch", store_folder)
     return batch.process_feed_batch(spark, store, t.change_feed, t.crosswalk).to_frame(spark)
 
 
-def process_snapshot_year(spark, folder, year: int = 2014):
+def process_snapshot_year(spark, folder, year: int = 2014, store_folder: str | None = None):
     t = _t(spark, folder)
-    store = _store(spark, "snapshot-year")
+    store = _store(spark, "snapshot-year", store_folder)
     return batch.process_snapshot_year(spark, store, t.snapshots, t.crosswalk, year).to_frame(spark)
 
 
@@ -453,43 +458,43 @@ def register_quality_report(spark, folder):
 
 # --- streams ----------------------------------------------------------------------------
 
-def stream_feed_landing(spark, folder):
+def stream_feed_landing(spark, folder, store_folder: str | None = None):
     """Land the feed read as a stream; return the landed table once all input is consumed."""
-    store = _store(spark, "stream-landing")
+    store = _store(spark, "stream-landing", store_folder)
     stream = feed_stream.read_feed_stream(spark, folder)
     feed_stream.run_to_end(lambda: feed_stream.land_feed_stream(stream, store, store.path("_checkpoint")))
     return store.read("feed").select(*batch.LANDED_SCHEMA.fieldNames())
 
 
-def stream_feed_quarantine(spark, folder):
-    store = _store(spark, "stream-quarantine")
+def stream_feed_quarantine(spark, folder, store_folder: str | None = None):
+    store = _store(spark, "stream-quarantine", store_folder)
     stream = feed_stream.read_feed_stream(spark, folder)
     out = store.path("quarantine")
     feed_stream.run_to_end(lambda: feed_stream.quarantine_stream(stream, out, store.path("_checkpoint")))
     return spark.read.schema("message_ref long, column_name string, value string").parquet(out)
 
 
-def stream_latest_person_state(spark, folder):
+def stream_latest_person_state(spark, folder, store_folder: str | None = None):
     t = _t(spark, folder)
-    store = _store(spark, "stream-latest")
+    store = _store(spark, "stream-latest", store_folder)
     stream = feed_stream.read_feed_stream(spark, folder)
     feed_stream.run_to_end(lambda: feed_stream.latest_state_stream(stream, t.crosswalk, store,
                                                                    store.path("_checkpoint")))
     return feed_stream.read_latest_state(store)
 
 
-def feed_volume_by_day(spark, folder):
+def feed_volume_by_day(spark, folder, store_folder: str | None = None):
     """Distinct messages per (day, kind), computed by the monitoring stream over the whole feed."""
-    store = _store(spark, "stream-volume")
+    store = _store(spark, "stream-volume", store_folder)
     stream = feed_stream.read_feed_stream(spark, folder)
     feed_stream.run_to_end(lambda: feed_stream.volume_stream(stream, store, store.path("_checkpoint")))
     return feed_stream.read_volume(store)
 
 
-def ingest_change_stream(spark, folder):
+def ingest_change_stream(spark, folder, store_folder: str | None = None):
     """Ingest the feed as a stream into a fresh register; return rows added per micro-batch and table."""
     t = _t(spark, folder)
-    store = _store(spark, "stream-ingest")
+    store = _store(spark, "stream-ingest", store_folder)
     stream = feed_stream.read_feed_stream(spark, folder)
     feed_stream.run_to_end(lambda: ingest.ingest_stream(stream, t.crosswalk, store, store.path("_checkpoint")))
     return store.read("ingest_report").select("epoch", "target_table", "rows_added")

@@ -1,16 +1,16 @@
 """Whole-batch jobs that write the register: land a feed, resolve persons, load histories.
 
-Every write goes through :class:`~civreg.sources.storage.HistoryStore`, one
-folder per (table, batch).  A batch id is derived from the input, so running
-the same input again reads the register without that batch's earlier attempt,
-recomputes the same rows and replaces the batch folder: a failed run can be
-retried and a repeated run adds nothing.
+Every write goes through :class:`~civreg.sources.storage.HistoryStore`, and all
+tables of a batch are committed together.  A failed run leaves nothing visible
+and can be retried.  A committed batch is never computed again, since later
+batches build on its persons: repeating it adds nothing and reports 0 rows.
 """
 
 from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,12 +39,17 @@ FEED_REJECTS_SCHEMA = schemas._struct([(f.name, f.dataType) for f in schemas.CHA
 
 
 def batch_id_of(df: DataFrame, prefix: str) -> str:
-    """A stable batch id for an input DataFrame, from the files it reads (or its plan)."""
-    try:
-        files = sorted(df.inputFiles())
-    except Exception:
-        files = []
-    basis = "\n".join(files) if files else df.semanticHash().__str__()
+    """A stable batch id for an input DataFrame: the files it reads with their sizes and times, or its plan.
+
+    A new delivery under the name of an earlier one is a batch of its own.
+    """
+    files = [unquote(f) for f in df.inputFiles()]
+    if files:
+        seen = df.sparkSession.read.format("binaryFile").load(files).agg(
+            F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        basis = f"{seen[0]} {seen[1]}"
+    else:
+        basis = str(df.semanticHash())
     return f"{prefix}-{hashlib.sha1(basis.encode()).hexdigest()[:16]}"
 
 
@@ -75,9 +80,9 @@ def resolve_and_store(spark: SparkSession, store: HistoryStore, pairs: DataFrame
                       batch_id: str) -> tuple[DataFrame, dict[str, int]]:
     """Resolve pairs against the given and stored crosswalk, append new persons, crosswalk rows and
     the ledger of processed pairs; return the extended crosswalk and the counts."""
-    stored_cw = store.read("crosswalk", schemas.CROSSWALK, exclude_batch=batch_id)
+    stored_cw = store.read("crosswalk", schemas.CROSSWALK)
     known = crosswalk.select(*schemas.CROSSWALK.fieldNames()).unionByName(stored_cw)
-    ledger = store.read("ledger", LEDGER_SCHEMA, exclude_batch=batch_id)
+    ledger = store.read("ledger", LEDGER_SCHEMA)
     res = identity.resolve_persons(spark, pairs, known, ledger)
     new_rows = _crosswalk_rows(res, known)
     counts = {
@@ -92,19 +97,27 @@ def resolve_and_store(spark: SparkSession, store: HistoryStore, pairs: DataFrame
 
 def process_feed_batch(spark: SparkSession, store: HistoryStore, feed: DataFrame, crosswalk: DataFrame,
                        batch_id: str | None = None) -> BatchReport:
-    """Land, resolve persons, then load the six histories of one feed batch."""
+    """Land, resolve persons, then load the six histories of one feed batch; a committed batch adds nothing."""
     batch_id = batch_id or batch_id_of(feed, "feed")
+    if store.has_batch(batch_id):
+        return BatchReport(dict.fromkeys(["crosswalk", "persons", *FEED_LOADS, "rejects"], 0))
+    with store.one_commit():
+        return BatchReport(_load_feed(spark, store, feed, crosswalk, batch_id))
+
+
+def _load_feed(spark: SparkSession, store: HistoryStore, feed: DataFrame, crosswalk: DataFrame,
+               batch_id: str) -> dict[str, int]:
     _, n_rejected = land_feed(store, feed, batch_id)
     landed = store.read_batch("feed", batch_id).select(*schemas.FEED_COLUMNS)
     extended, counts = resolve_and_store(spark, store, identity.feed_pairs(landed), crosswalk, batch_id)
-    stored = {name: store.read(name, schemas.history_schema(name), exclude_batch=batch_id) for name in FEED_LOADS}
+    stored = {name: store.read(name, schemas.history_schema(name)) for name in FEED_LOADS}
     results = load_all(landed, extended, stored)
     rejects = None
     for name, result in results.items():
         counts[name] = store.append(name, result.rows, batch_id, schemas.history_schema(name))
         rejects = result.rejects if rejects is None else rejects.unionByName(result.rejects)
     counts["rejects"] = n_rejected + store.append("rejects", rejects, batch_id, REJECTS_SCHEMA)
-    return BatchReport(counts)
+    return counts
 
 
 def process_snapshot_year(spark: SparkSession, store: HistoryStore, snapshots: DataFrame, crosswalk: DataFrame,
@@ -112,18 +125,26 @@ def process_snapshot_year(spark: SparkSession, store: HistoryStore, snapshots: D
     """Resolve persons of one snapshot year, then load birth, sex, registration, settlement and address."""
     rows = snapshots.where(F.col("snapshot_year") == year)
     batch_id = batch_id or f"snapshot-{year}"
+    if store.has_batch(batch_id):
+        return BatchReport(dict.fromkeys(["crosswalk", "persons", *snap.SNAPSHOT_LOADS], 0))
+    with store.one_commit():
+        return BatchReport(_load_snapshot(spark, store, rows, crosswalk, batch_id))
+
+
+def _load_snapshot(spark: SparkSession, store: HistoryStore, rows: DataFrame, crosswalk: DataFrame,
+                   batch_id: str) -> dict[str, int]:
     extended, counts = resolve_and_store(spark, store, identity.snapshot_pairs(rows), crosswalk, batch_id)
     rejects = None
     for name, load in snap.SNAPSHOT_LOADS.items():
         schema = schemas.history_schema(name)
-        stored = store.read(name, schema, exclude_batch=batch_id)
+        stored = store.read(name, schema)
         result = load(rows, extended, stored)
         counts[name] = store.append(name, result.rows, batch_id, schema)
         r = result.rejects.select("target_table", F.lit(None).cast("long").alias("message_ref"),
                                   F.lit(None).cast("int").alias("image"), "reason", "column_name", "value")
         rejects = r if rejects is None else rejects.unionByName(r)
     store.append("rejects", rejects, batch_id, REJECTS_SCHEMA)
-    return BatchReport(counts)
+    return counts
 
 
 def rerun_adds_nothing(spark: SparkSession, feed: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -3,17 +3,19 @@
 Parquet tables cannot ``MERGE``, so appends are made idempotent by layout.
 Every load writes its rows for one batch into a new attempt folder
 ``<root>/<table>/batch=<id>/attempt=<uuid>``; once the write has succeeded it
-appends a line to the table's commit log ``<root>/<table>/_commits``.  Readers
-take, per batch id, the latest committed attempt and ignore the rest, so a
-failed run (no commit) or a repeated run of the same batch (a newer commit)
-never shows twice.  Nothing is ever deleted or overwritten; superseded
-attempts stay on disk until a maintenance job removes them.  A rerun of batch
-``id`` reads the table without that batch, so it recomputes the same rows.
+appends a line to the store's commit log ``<root>/_commits``.  Readers take,
+per batch id, the latest committed attempt and ignore the rest.  A job that
+writes several tables does so within ``one_commit``: its lines enter the log as
+one file at the end, so readers see the whole batch or nothing of it.  Nothing
+is ever deleted or overwritten; attempts of failed runs stay on disk until a
+maintenance job removes them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ from pyspark.errors import AnalysisException
 from pyspark.storagelevel import StorageLevel
 
 BATCH_COLUMN = "batch"
-COMMIT_SCHEMA = "batch string, attempt string, rows long, committed_at timestamp_ntz"
+WRITE_SCHEMA = "table string, batch string, attempt string, rows long"
+COMMIT_SCHEMA = f"{WRITE_SCHEMA}, committed_at timestamp_ntz"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,6 +53,35 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: list[tuple[str, str, str, int]] | None = None
+
+    @contextmanager
+    def one_commit(self) -> Iterator[None]:
+        """Make all writes of the block visible together at its end; after an error none is.
+
+        Within the block, this object already reads what it has written.
+        """
+        self._pending = []
+        try:
+            yield
+            self._commit(self._pending)
+        finally:
+            self._pending = None
+
+    def _commit(self, writes: list[tuple[str, str, str, int]]) -> None:
+        """Log the writes in a single file, which appears whole or not at all."""
+        self.spark.createDataFrame(writes, WRITE_SCHEMA).withColumn("committed_at", F.localtimestamp()).coalesce(
+            1).write.mode("append").json(f"{self.root}/_commits")
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def has_batch(self, batch_id: str) -> bool:
+        """Whether any table holds committed rows of the batch."""
+        return not self._log().where(F.col(BATCH_COLUMN) == batch_id).isEmpty()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -57,24 +89,22 @@ class HistoryStore:
     def _attempt_path(self, table: str, batch_id: str, attempt: str) -> str:
         return f"{self.path(table)}/{BATCH_COLUMN}={batch_id}/attempt={attempt}"
 
-    def committed(self, table: str, exclude_batch: str | None = None) -> list[tuple[str, str]]:
+    def committed(self, table: str) -> list[tuple[str, str]]:
         """(batch id, attempt) of the latest committed attempt of every batch.
 
         The commit log has one line per successful write, so this small list is
         read to the driver to choose the files to scan.
         """
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path(table)}/_commits")
-        except AnalysisException:
-            return []
-        latest = log.groupBy(BATCH_COLUMN).agg(
+        latest = self._log().where(F.col("table") == table).groupBy(BATCH_COLUMN).agg(
             F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
-        return [(r[BATCH_COLUMN], r["attempt"]) for r in latest.collect() if r[BATCH_COLUMN] != exclude_batch]
+        attempts = {r[BATCH_COLUMN]: r["attempt"] for r in latest.collect()}
+        attempts.update((b, a) for t, b, a, _ in self._pending or () if t == table)
+        return list(attempts.items())
 
-    def read(self, table: str, schema: T.StructType | None = None, exclude_batch: str | None = None) -> DataFrame:
+    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """All committed rows of a table (with a ``batch`` column when no ``schema`` is given);
         empty with ``schema`` when nothing is stored yet."""
-        chosen = self.committed(table, exclude_batch)
+        chosen = self.committed(table)
         if not chosen:
             if schema is None:
                 raise ValueError(f"table {table} has no committed batch")
@@ -102,6 +132,8 @@ class HistoryStore:
     ) -> int:
         """Write ``rows`` as a new attempt of batch ``batch_id``, commit it, return its row count.
 
+        Within ``one_commit`` the commit waits for the end of the block.
+
         ``stored_at`` is stamped when the rows carry that column and do not fill it.
         """
         out = rows
@@ -121,9 +153,10 @@ class HistoryStore:
         target = self._attempt_path(table, batch_id, attempt)
         out.write.mode("errorifexists").parquet(target)
         n = self.spark.read.parquet(target).count()
-        commit = self.spark.createDataFrame([(batch_id, attempt, n)], "batch string, attempt string, rows long")
-        commit.withColumn("committed_at", F.localtimestamp()).write.mode("append").json(
-            f"{self.path(table)}/_commits")
+        if self._pending is None:
+            self._commit([(table, batch_id, attempt, n)])
+        else:
+            self._pending.append((table, batch_id, attempt, n))
         return n
 
 

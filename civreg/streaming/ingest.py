@@ -1,12 +1,13 @@
 """Continuous ingestion of the change feed into the register.
 
-Per micro-batch (``foreachBatch``, keyed by the micro-batch id so a replay
-overwrites rather than duplicates):
+Per micro-batch (``foreachBatch``, committed as one batch under the stream's
+checkpoint and the micro-batch id, so a replay of a committed one is skipped):
 
 1. the messages are retained in the typed feed table (with rejects);
 2. their identifier pairs are resolved to persons, extending the crosswalk;
 3. the six history loads run over *all retained messages of the persons this
-   micro-batch touched*, against the stored histories, and append what is new.
+   micro-batch touched*, against the stored histories, and append what is new
+   for these persons; others who share a message with them stay as they are.
 
 Step 3 is why messages are retained: a retraction or a late correction can
 only be recognised next to the person's earlier messages.  No watermark is
@@ -15,6 +16,8 @@ used, because late messages must be accepted whenever they arrive.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,13 +53,14 @@ def ingest_batch(store: HistoryStore, batch: DataFrame, crosswalk: DataFrame, ba
     extended, counts = resolve_and_store(spark, store, identity.feed_pairs(landed), crosswalk, batch_id)
     extended = extended.transform(cut_lineage)
     touched = link_by_any_identifier(
-        unpivot_images(landed, list(ID_COLUMNS)), extended).select("person_id").distinct()
+        unpivot_images(landed, list(ID_COLUMNS)), extended).select("person_id").distinct().transform(cut_lineage)
     retained = store.read("feed", LANDED_SCHEMA).select(*schemas.FEED_COLUMNS)
     relevant = messages_of_persons(retained, touched, extended).transform(cut_lineage)
-    stored = {name: store.read(name, schemas.history_schema(name), exclude_batch=batch_id) for name in FEED_LOADS}
+    stored = {name: store.read(name, schemas.history_schema(name)) for name in FEED_LOADS}
     rejects = None
     for name, result in load_all(relevant, extended, stored).items():
-        counts[name] = store.append(name, result.rows, batch_id, schemas.history_schema(name))
+        counts[name] = store.append(
+            name, result.rows.join(touched, "person_id", "left_semi"), batch_id, schemas.history_schema(name))
         rejects = result.rejects if rejects is None else rejects.unionByName(result.rejects)
     counts["rejects"] = n_rejected + store.append("rejects", rejects, batch_id, REJECTS_SCHEMA)
     counts["feed"] = n_landed
@@ -67,11 +71,16 @@ def ingest_stream(stream: DataFrame, crosswalk: DataFrame, store: HistoryStore,
                   available_now: bool = True) -> StreamingQuery:
     """Start the ingestion stream; progress lives in ``checkpoint``, the register in ``store``."""
 
+    progress = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+
     def per_batch(df: DataFrame, epoch: int) -> None:
-        batch_id = f"e{epoch}"
-        counts = ingest_batch(store, df, crosswalk, batch_id)
-        report = store.spark.createDataFrame([(epoch, k, int(v)) for k, v in counts.items()], REPORT_SCHEMA)
-        store.append("ingest_report", report, batch_id)
+        batch_id = f"{progress}-e{epoch}"
+        if store.has_batch(batch_id):
+            return
+        with store.one_commit():
+            counts = ingest_batch(store, df, crosswalk, batch_id)
+            report = store.spark.createDataFrame([(epoch, k, int(v)) for k, v in counts.items()], REPORT_SCHEMA)
+            store.append("ingest_report", report, batch_id)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,9 +1,15 @@
-"""Batch jobs: a retried batch replaces itself; the same feed delivered again adds nothing."""
+"""Batch jobs: a committed batch is never redone, a failed one leaves nothing, a redelivered feed adds nothing."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from civreg import jobs
 from civreg.plans import batch
 from civreg.sources.storage import HistoryStore
 from civreg.sources.tables import RegisterTables
@@ -23,13 +29,49 @@ def test_feed_batch_retry_and_redelivery(spark):
     assert first["persons"] > 0 and all(first[h] > 0 for h in HISTORIES)
     totals = {h: _total(store, h) for h in [*HISTORIES, "crosswalk"]}
     retried = batch.process_feed_batch(spark, store, t.change_feed, t.crosswalk, batch_id="b1").counts
-    assert retried == first
+    assert retried == dict.fromkeys(first, 0)
     assert {h: _total(store, h) for h in totals} == totals
     again = batch.process_feed_batch(spark, store, t.change_feed, t.crosswalk, batch_id="b2").counts
     assert {h: again[h] for h in [*HISTORIES, "crosswalk", "persons"]} == {
         h: 0 for h in [*HISTORIES, "crosswalk", "persons"]}
 
 
+def test_early_batch_repeated_after_a_later_one(spark):
+    t = RegisterTables(spark, folder("odd"))
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="civreg-late-"))
+    split = batch.median_message_ref(t.change_feed)
+    early, late = t.change_feed.where(F.col("message_ref") < split), t.change_feed.where(F.col("message_ref") >= split)
+    batch.process_feed_batch(spark, store, early, t.crosswalk, batch_id="b1")
+    batch.process_feed_batch(spark, store, late, t.crosswalk, batch_id="b2")
+    persons = sorted(r.person_id for r in store.read("persons").collect())
+    assert set(batch.process_feed_batch(spark, store, early, t.crosswalk, batch_id="b1").counts.values()) == {0}
+    assert sorted(r.person_id for r in store.read("persons").collect()) == persons
+
+
+def test_failure_between_two_tables_leaves_nothing_visible(spark):
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="civreg-half-"))
+    with pytest.raises(RuntimeError), store.one_commit():
+        store.append("one", spark.range(3), "b1")
+        assert store.read("one").count() == 3
+        raise RuntimeError("lost between two tables")
+    assert not store.has_batch("b1") and store.committed("one") == []
+    with store.one_commit():
+        store.append("one", spark.range(3), "b1")
+        store.append("two", spark.range(2), "b1")
+    assert (store.read("one").count(), store.read("two").count()) == (3, 2)
+
+
+def test_new_delivery_under_an_old_name_is_landed_beside_it(spark):
+    inputs, kept = tempfile.mkdtemp(prefix="civreg-in-"), tempfile.mkdtemp(prefix="civreg-kept-")
+    feed = RegisterTables(spark, folder("odd")).change_feed.toArrow()
+    path = os.path.join(inputs, "change_feed.parquet")
+    pq.write_table(feed.slice(0, 40), path)
+    first = jobs.land_change_feed(spark, inputs, kept).count()
+    assert jobs.land_change_feed(spark, inputs, kept).count() == first > 0
+    pq.write_table(feed.slice(0, 60), path)
+    assert jobs.land_change_feed(spark, inputs, kept).count() > first
+
+
 def test_snapshot_year_rerun_adds_nothing(spark):
     t = RegisterTables(spark, folder("odd"))
     store = HistoryStore(spark, tempfile.mkdtemp(prefix="civreg-snap-"))
