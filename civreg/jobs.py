@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civreg.functions.timecodes import ts_literal
+from civreg.functions.timecodes import decode_message_time, ts_literal
 from civreg.operators.history import state_as_known
 from civreg.plans import addresses as addr
 from civreg.plans import audits, feed_views, readers, reports
@@ -247,7 +247,10 @@ def address_occupancy_as_of(spark, folder, at=readers.DEFAULT_AT):
 # --- readers ---------------------------------------------------------------------
 
 def registration_as_known(spark, folder):
-    return readers.registration_as_known(_history(_t(spark, folder), "registration"))
+    """Messages after the moment asked for can't change earlier registrations, so they are left out before linking."""
+    t = _t(spark, folder)
+    feed = t.change_feed.where(decode_message_time("message_time") <= ts_literal(readers.DEFAULT_KNOWN_AT))
+    return readers.registration_as_known(FEED_LOADS["registration"](feed, t.crosswalk).rows)
 
 
 def person_state_as_known(spark, folder):
