@@ -21,7 +21,8 @@ images AS (
     SELECT c.person_id, i.t, i.street_code, i.house_no, i.house_letter, i.house_suffix, i.country, i.postcode4,
            i.postcode2, i.valid_at, bool_or(i.image = 0) AS from_old, bool_or(i.image = 1) AS from_new
     FROM typed AS i JOIN crosswalk AS c ON c.person_id IS NOT NULL AND (c.code = i.admin_no OR c.code = i.citizen_no)
-    WHERE i.t IS NOT NULL
+    WHERE i.t IS NOT NULL AND (i.relation_date IS NULL OR i.valid_at IS NOT NULL)
+      AND (i.postcode IS NULL OR i.postcode4 IS NOT NULL)
     GROUP BY ALL
 ), tagged AS (
     SELECT h.person_id, h.notified_at, h.seq, s.from_old, s.from_new

@@ -16,8 +16,8 @@ from civreg.functions.codes import KNOWN_TYPE_IDS
 from civreg.functions.timecodes import ts_literal
 from civreg.operators.images import unpivot_images
 from civreg.operators.linking import ID_COLUMNS, link_by_any_identifier
-from civreg.functions.addresses import postcode2, postcode4
-from civreg.functions.timecodes import decode_int_date, decode_message_time
+from civreg.functions.addresses import is_invalid_postcode, postcode2, postcode4
+from civreg.functions.timecodes import decode_int_date, decode_message_time, is_invalid_int_date
 from civreg.operators.sequence import HEAVY_ROWS, split_by_weight
 from civreg.plans.readers import municipal_moves
 
@@ -208,10 +208,13 @@ ADDRESS_MATCH = ["street_code", "house_no", "house_letter", "house_suffix", "cou
 
 
 def audit_history_order(addresses: DataFrame, feed: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Instants where an old-image address row is sequenced after a row that only the new image gave."""
+    """Instants where an old-image address row is sequenced after a row that only the new image gave.
+
+    Images that the address load rejects gave no row and are left out.
+    """
     images = unpivot_images(feed, [*ID_COLUMNS, "street_code", "house_no", "house_letter", "house_suffix",
                                    "country", "postcode", "relation_date"])
-    images = images.select(
+    images = images.where(~is_invalid_postcode("postcode") & ~is_invalid_int_date("relation_date")).select(
         *ID_COLUMNS, "image", "street_code", "house_no", "house_letter", "house_suffix", "country",
         decode_message_time("message_time").alias("notified_at"),
         postcode4("postcode").alias("postcode4"), postcode2("postcode").alias("postcode2"),
