@@ -23,9 +23,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter.  A missing language is filled in."""
-    found = identify(docs.select("doc_id", "text"), fit(docs)).where(F.col("lang_pred") != UNKNOWN)
-    languages = found.groupBy("doc_id").agg(F.max("lang_pred").alias("lang_pred"))
-    return docs.join(languages, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
+    found = identify(docs.select(COLUMNS).withColumn("body", F.col("text")), fit(docs), text_col="body")
+    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
 def drop_lines_said_before(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,10 +48,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, each with how many times it is repeated."""
-    taken = mix_documents(docs).where("mix_taken > 0").select(
-        "doc_id", (F.col("mix_taken") / F.col("size")).cast("int").alias("repeats"))
-    return docs.select(COLUMNS).join(taken, "doc_id")
+    """The documents that the mix takes, each with how many times it is repeated; rows without an id share theirs."""
+    taken = mix_documents(docs).where("mix_taken > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
+        F.max(F.col("mix_taken") / F.col("size")).cast("int").alias("repeats"))
+    return docs.select(COLUMNS).join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).drop("taken_id")
 
 
 STAGES = [
