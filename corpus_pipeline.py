@@ -22,8 +22,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter.  A missing language is filled in."""
-    found = identify(docs.select(COLUMNS).withColumn("body", F.col("text")), fit(docs), text_col="body")
+    """Drop documents in no language: null texts and those without a letter.
+
+    A missing language is filled in, unless there are no labelled documents to learn from.
+    """
+    model = fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = identify(docs.select(COLUMNS).withColumn("body", F.col("text")), model, text_col="body")
     return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 

@@ -47,6 +47,13 @@ def test_each_stage_decides_on_its_own_input(spark, folder):
     }
 
 
+def test_texts_stay_when_no_language_is_known(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder).collect()
+    assert sorted((r.doc_id or 0) for r in kept) == [0, 1, 2, 6, 7, 9, 9, 10]
+    assert all(r.lang is None for r in kept)
+
+
 def test_mix_keeps_rows_single(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     mixed = corpus_pipeline.mix_to_weights(spark, docs, folder).collect()
