@@ -84,6 +84,15 @@ def test_line_dedup(docs, texts):
     assert left[2].text == "" and left[1].text == texts[1]
 
 
+def test_near_lines(spark):
+    line = prose(20, 30)
+    word = line.split()[14]
+    rows = [(1, line), (2, line.replace(word, word[:2] + "x", 1)), (3, "ab" + line[:70] + line[71:-2]), (4, line[6:]),
+            (5, line[:30]), (6, line[:28] + "xy"), (7, line[:29] + "z")]
+    got = {r.id for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {2, 3, 7}
+
+
 def test_mixing_meets_targets_and_repeats_evenly():
     assert mixing.quotas({"a": 10, "b": 90}, {"a": 3, "b": 1}, 100) == {"a": 30.0, "b": 70.0}
     uses = mixing.route({("a",): 10, ("a", "b"): 10, ("b",): 10}, {"a": 20, "b": 10})
