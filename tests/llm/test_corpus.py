@@ -93,6 +93,12 @@ def test_near_lines(spark):
     assert got == {2, 3, 7}
 
 
+def test_short_lines_are_dropped_when_equal(spark):
+    rows = [(1, "Share\n\n}"), (2, "share \n\n \t\nShard\n}"), (3, "new")]
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.id, r.line_no) for r in got} == {(2, 0), (2, 4)}
+
+
 def test_mixing_meets_targets_and_repeats_evenly():
     assert mixing.quotas({"a": 10, "b": 90}, {"a": 3, "b": 1}, 100) == {"a": 30.0, "b": 70.0}
     uses = mixing.route({("a",): 10, ("a", "b"): 10, ("b",): 10}, {"a": 20, "b": 10})
