@@ -4,7 +4,8 @@ A text is compared line by line, paragraph by paragraph and as a whole, so a
 notice is found alone, wrapped over lines, or as the entire document.  Words
 are letters and digits in lower case.  With ``a`` and ``b`` word pairs, the
 Dice coefficient is at most ``2 * min(a, b) / (a + b)``; a template is only
-compared when this bound reaches the threshold.  A match must also hold one of
+compared when this bound reaches the threshold.  Versions of a licence differ
+in few words, so only the best template names a line or paragraph.  A match must also hold one of
 any third of its template's pairs, so text without the telling words of a
 template is passed over before it is split.  Only ids and scores are shuffled.
 """
@@ -39,6 +40,38 @@ TEMPLATES = [
      "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
      "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
      "option) any later version."),
+    ("GPL-2.0", "copyleft", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "copyleft",
+     "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+     "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+     "option) any later version."),
+    ("LGPL-3.0", "copyleft", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "copyleft",
+     "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+     "option) any later version."),
+    ("LGPL-2.1", "copyleft", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "copyleft",
+     "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+     "option) any later version."),
+    ("AGPL-3.0", "copyleft", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "copyleft",
+     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+     "option) any later version."),
+    ("MPL-2.0", "copyleft",
+     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+     "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("ISC", "permissive",
+     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", "permissive", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "permissive", "Licensed under the BSD 3-Clause License."),
+    ("CC0-1.0", "public-domain", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "public-domain",
+     "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+     "work."),
     ("CC-BY-4.0", "attribution", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "attribution", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "copyleft", "Licensed under CC BY-SA 4.0."),
@@ -95,7 +128,9 @@ def licence_notices(
                      F.lit(name).alias("licence"), F.lit(family).alias("family")))
         for name, family, known in templates])
     found = (
-        compared.select("id", F.explode(scores).alias("s")).where(F.col("s.dice") >= min_dice)
+        compared.select("id", scores.alias("scores"))
+        .select("id", F.explode(F.filter("scores", lambda s: s["dice"] == F.array_max("scores")["dice"])).alias("s"))
+        .where(F.col("s.dice") >= min_dice)
         .groupBy("id", "s.licence", "s.family").agg(F.max("s.dice").alias("dice"))
         .groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
             (-F.col("dice")).alias("order"), "licence", "family", "dice"))).alias("notices"))

@@ -141,6 +141,13 @@ def test_licences(spark):
     assert got == {1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: [], 4: [], 5: ["Apache-2.0"]}
 
 
+def test_the_best_template_names_the_licence(spark):
+    rows = [(i, notice) for i, (_, _, notice) in enumerate(licences.TEMPLATES)]
+    got = {r.doc_id: [n.licence for n in r.notices]
+           for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: [name] for i, (name, _, _) in enumerate(licences.TEMPLATES)}
+
+
 def test_personal_data():
     text = "a@b.co a@b.c_d@e.fr 1.2.3.4.5 300.1.1.1 and 4111 1111 1111 1111, +1 (555) 010-9999. @x.y"
     kinds = [(k, text[a:b]) for k, a, b in personal_data.strict_spans(text)]
