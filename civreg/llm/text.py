@@ -82,6 +82,12 @@ _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _IS_BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
+def token_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of letters, digits and non-ASCII characters in encoded text."""
+    edges = np.flatnonzero(np.diff(~_IS_BREAK[data], prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def _hashed_runs(text: bytes, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(text.lower(), dtype=np.uint8)
     if not len(data):
