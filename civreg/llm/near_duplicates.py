@@ -14,8 +14,9 @@ confirmed links have been joined into components, only members of different
 components are compared, so a large group of copies never yields all its pairs.
 Two sketches leave out unlike pairs as part of the join.  One keeps, per bit,
 whether an odd number of shingles fall on it: sets differ in at least as many
-shingles as bits, so no link is lost.  It fills up with long texts, where
-one-bit MinHash values tell: a link differs in too many of them once in 300,000.
+shingles as bits, so no link is lost.  It fills up with pairs of more than
+``PARITY_SHINGLES`` shingles; for those, one-bit MinHash values must agree too,
+where a link at the least similarity fails about twice in 100,000 times.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ MIN_SIMILARITY = 0.75
 CHUNKS, PER_CHUNK, ERRORS = 6, 3, 1
 SKETCH_BITS = 256
 PARITY_BITS = 1024
+PARITY_SHINGLES = 2000
 _ROWS_AT_ONCE = 4096
 
 
@@ -66,7 +68,7 @@ def _signatures(words: int):
                 short = (s >> np.uint64(32)).astype(np.uint32)[:, None]
                 low = np.min([(short[i:i + _ROWS_AT_ONCE] * factors ^ masks).min(0)
                               for i in range(0, len(short), _ROWS_AT_ONCE)], 0)
-                sketches.append(np.packbits((low[size:] >> np.uint32(6)) & np.uint32(1)).view(np.int64).tolist())
+                sketches.append(np.packbits((low[size:] * np.uint32(0x9E3779B1)) >> np.uint32(31)).view(np.int64).tolist())
                 low = low[:size].astype(np.uint64)
                 keys.append([int((low[p[0]] << np.uint64(32) | low[p[1]]).astype(np.int64)) ^ i
                              for i, (_, p) in enumerate(kept)])
@@ -110,7 +112,7 @@ def near_duplicates(
     more (Jaccard); ``component_id`` is the smallest id reachable over links
     and that document is kept.  Null and wordless texts have no shingles, are
     linked with nothing and are kept.  Rows repeated with their id stay
-    repeated.  Other columns of ``docs`` are ignored.
+    repeated, and rows without an id are kept.  Other columns of ``docs`` are ignored.
     """
     percent = round(100 * similarity)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
@@ -145,7 +147,7 @@ def near_duplicates(
     def different_bits(name: str, bits: int):
         return sum((F.bit_count(F.col(name)[i].bitwiseXOR(F.col(f"{name}_x")[i])) for i in range(bits // 64)), F.lit(0))
 
-    may_link = (different_bits("sketch", SKETCH_BITS) <= most) & (
+    may_link = ((F.col("n") + F.col("nx") <= PARITY_SHINGLES) | (different_bits("sketch", SKETCH_BITS) <= most)) & (
         (100 + percent) * different_bits("parity", PARITY_BITS) <= (100 - percent) * (F.col("n") + F.col("nx")))
 
     stars = index.where((F.col("id") != F.col("pivot.id")) & comparable("n", "pivot.n")).select(
@@ -178,7 +180,7 @@ def near_duplicates(
         signed.select("id", "n", "content")
         .join(classes.select("content", F.coalesce("component", "first_id").alias("component_id")), "content", "left")
         .select("id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
-        .withColumn("kept", F.col("id") == F.col("component_id"))
+        .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
     )
 
 

@@ -237,7 +237,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documen
     share = int((1 << 20) * min(1.0, documents / max(total, 1)))
     rows = docs.where((F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 20)) < share)
                       & F.col(text_col).rlike("[0-9@]")).select(id_col, text_col).collect()
-    return train([r[1] for r in sorted(rows, key=lambda r: (r[0], r[1]))])
+    return train([r[1] for r in sorted(rows, key=lambda r: (r[0] is None, r[0], r[1]))])
 
 
 def redact(text: str, spans: list[Span]) -> str:

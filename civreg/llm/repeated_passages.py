@@ -265,10 +265,16 @@ def remove_repeated_passages(
     a string of ``length`` bytes that also starts in a row with a smaller id.
     Strings are judged on the input and never cross documents.  Rows repeated
     with their id count as one document, so they don't cut each other, and
-    every row comes back.  ``kept_bytes`` may begin or end inside a character.
+    every row comes back.  Rows without an id stay whole and cut no others.
+    ``kept_bytes`` may begin or end inside a character.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+    size = F.octet_length("text").cast("long")
+    nameless = texts.where("id IS NULL").select(
+        "id", size.alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"),
+        F.col("text").alias("kept_bytes"))
+    texts = texts.where("id IS NOT NULL")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(total / SHARD_BYTES))
     texts = texts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
@@ -284,7 +290,7 @@ def remove_repeated_passages(
         .groupBy("bucket").applyInArrow(_sort_suffixes(length), "shard long, cut_from binary, cut_to binary")
     )
     return by_shard.cogroup(cuts.groupBy("shard")).applyInArrow(
-        _cut, "id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
+        _cut, "id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary").unionByName(nameless)
 
 
 def passage_cuts(spark: SparkSession, folder: str) -> DataFrame:
