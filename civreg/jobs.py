@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from civreg.functions.timecodes import decode_message_time, ts_literal
 from civreg.operators.history import state_as_known
 from civreg.plans import addresses as addr
-from civreg.plans import audits, feed_views, readers, reports
+from civreg.plans import audits, csv_landing, deletions, feed_views, filling, readers, reports
 from civreg.plans import identity
 from civreg.plans import snapshot_loads as snap
 from civreg.plans.feed_loads import FEED_LOADS, LOAD_OUTPUT_COLUMNS, load_all
 from civreg.plans import batch
+from civreg.sources import schemas
 from civreg.sources.storage import HistoryStore, cut_lineage, fresh_work_dir
 from civreg.sources.tables import RegisterTables
-from civreg.streaming import feed_stream, ingest
+from civreg.streaming import feed_stream, ingest, late_merge
 
 
 def _t(spark: SparkSession, folder: str) -> RegisterTables:
@@ -392,17 +393,43 @@ def land_change_feed(spark, folder, store_folder: str | None = None):
     """Land the feed into a typed table (rejects beside it) and return the landed rows."""
     t = _t(spark, folder)
     store = _store(spark, "landing", store_folder)
-    batch_id = batch.batch_id_of(t.change_feed, "feed")
-    if not store.has_batch(batch_id):
+    if delivery := batch.unread_part(store, t.change_feed, "feed_files"):
+        feed, files = delivery
+        batch_id = batch.batch_id_of(feed, "feed")
         with store.one_commit():
-            batch.land_feed(store, t.change_feed, batch_id)
-    return store.read("feed").select(*batch.LANDED_SCHEMA.fieldNames())
+            batch.land_feed(store, feed, batch_id)
+            store.append("feed_files", files, batch_id)
+    return store.read("feed", batch.LANDED_SCHEMA)
+
+
+def change_feed_csv_landing(spark, folder, store_folder: str | None = None):
+    """Land the lines of CSV deliveries as typed messages, rejects beside them; lines landed before stay."""
+    store = _store(spark, "csv-landing", store_folder)
+    csv_landing.land_new_lines(store, _t(spark, folder).feed_csv_lines)
+    return store.read("csv_feed", csv_landing.LANDED_SCHEMA)
 
 
 def process_feed_batch(spark, folder, store_folder: str | None = None):
+    """Load the files of the feed that the store hasn't read yet into the register; count what they add."""
     t = _t(spark, folder)
     store = _store(spark, "feed-batch", store_folder)
-    return batch.process_feed_batch(spark, store, t.change_feed, t.crosswalk).to_frame(spark)
+    feed, files = batch.unread_part(store, t.change_feed, "feed_files") or (t.change_feed.limit(0), None)
+    return batch.process_feed_batch(spark, store, feed, t.crosswalk, files=files).to_frame(spark)
+
+
+def fill_register_from_sources(spark, folder, store_folder: str | None = None):
+    """Fill a register from snapshots, change feed and deletion notices; count what each has added per table."""
+    t = _t(spark, folder)
+    store = _store(spark, "register", store_folder)
+    return filling.fill_register(store, t.snapshots, t.change_feed, t.deletion_notices, t.crosswalk, t.deletions)
+
+
+def deletion_history_load(spark, folder, store_folder: str | None = None):
+    """Add the changes of status that deletion notices report to the deletion history; return the rows added to it."""
+    t = _t(spark, folder)
+    store = _store(spark, "deletions", store_folder)
+    deletions.append_deletions(store, t.deletion_notices, t.crosswalk, t.deletions, batch.batch_id_of(t.deletion_notices, "notices"))
+    return store.read("deletions", schemas.DELETIONS).select("person_id", "seq", "status", "valid_at", "notified_at")
 
 
 def process_snapshot_year(spark, folder, year: int = 2014, store_folder: str | None = None):
@@ -494,6 +521,28 @@ def feed_volume_by_day(spark, folder, store_folder: str | None = None):
     return feed_stream.read_volume(store)
 
 
+def stream_birth_sex_merge(spark, folder, store_folder: str | None = None):
+    """Merge the later half of the feed, read as a stream, into the birth and sex histories of the earlier half.
+
+    Returns the rows that the stream has added.
+    """
+    t = _t(spark, folder)
+    store = _store(spark, "stream-merge", store_folder)
+    split = F.lit(batch.median_message_ref(t.change_feed))
+    if not store.has_batch("before"):
+        early = load_all(t.change_feed.where(F.col("message_ref") < split), t.crosswalk, loads=["birth", "sex"])
+        with store.one_commit():
+            for name, result in early.items():
+                store.append(name, result.rows, "before", schemas.history_schema(name))
+    stored = {name: store.read(name, schemas.history_schema(name)) for name in ("birth", "sex")}
+    stream = feed_stream.read_feed_stream(spark, folder, "change_feed[.]parquet").where(F.col("message_ref") >= split)
+    feed_stream.run_to_end(lambda: late_merge.merge_stream(stream, t.crosswalk, stored, store, store.path("_checkpoint")))
+    columns = ["person_id", "seq", F.col("born_on").cast("timestamp_ntz"), F.col("type_id").cast("int"), "notified_at"]
+    birth = late_merge.added_rows(store, "birth").withColumn("type_id", F.lit(None))
+    sex = late_merge.added_rows(store, "sex").withColumn("born_on", F.lit(None))
+    return birth.select(F.lit("birth").alias("history"), *columns).unionByName(sex.select(F.lit("sex").alias("history"), *columns))
+
+
 def ingest_change_stream(spark, folder, store_folder: str | None = None):
     """Ingest the feed as a stream into a fresh register; return rows added per micro-batch and table."""
     t = _t(spark, folder)

@@ -14,6 +14,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civreg.operators.history import assign_sequence
 from civreg.operators.keys import assign_consecutive_keys
@@ -37,6 +38,8 @@ LANDED_SCHEMA = schemas._struct([(f.name, f.dataType) for f in schemas.CHANGE_FE
 FEED_REJECTS_SCHEMA = schemas._struct([(f.name, f.dataType) for f in schemas.CHANGE_FEED.fields]
                                       + [("reason", schemas.STR)])
 
+FILES_SCHEMA = schemas._struct([("path", schemas.STR), ("length", schemas.LONG), ("modificationTime", T.TimestampType())])
+
 
 def batch_id_of(df: DataFrame, prefix: str) -> str:
     """A stable batch id for an input DataFrame: the files it reads with their sizes and times, or its plan.
@@ -53,6 +56,25 @@ def batch_id_of(df: DataFrame, prefix: str) -> str:
     return f"{prefix}-{hashlib.sha1(basis.encode()).hexdigest()[:16]}"
 
 
+def unread_part(store: HistoryStore, table: DataFrame, log: str) -> tuple[DataFrame, DataFrame] | None:
+    """The rows of a table in files that the store hasn't read yet, and these files; none if all are read.
+
+    ``table`` is a plain scan.  ``log`` names the store's table of files read; append the files to it in the same
+    commit as what is made of their rows.  A file that was replaced counts as new.
+    """
+    spark = table.sparkSession
+    names = [unquote(f) for f in table.inputFiles()]
+    if not names:
+        return None
+    files = spark.read.format("binaryFile").load(names).select("path", "length", "modificationTime")
+    seen = store.read(log, FILES_SCHEMA)
+    new = files.join(seen, ["path", "length", "modificationTime"], "left_anti").collect()
+    if not new:
+        return None
+    return (spark.read.schema(table.schema).parquet(*sorted(r["path"] for r in new)),
+            spark.createDataFrame(new, FILES_SCHEMA))
+
+
 @dataclass
 class BatchReport:
     counts: dict[str, int]
@@ -96,12 +118,17 @@ def resolve_and_store(spark: SparkSession, store: HistoryStore, pairs: DataFrame
 
 
 def process_feed_batch(spark: SparkSession, store: HistoryStore, feed: DataFrame, crosswalk: DataFrame,
-                       batch_id: str | None = None) -> BatchReport:
-    """Land, resolve persons, then load the six histories of one feed batch; a committed batch adds nothing."""
+                       batch_id: str | None = None, files: DataFrame | None = None) -> BatchReport:
+    """Land, resolve persons, then load the six histories of one feed batch; a committed batch adds nothing.
+
+    ``files`` are logged as read in the same commit, see ``unread_part``.
+    """
     batch_id = batch_id or batch_id_of(feed, "feed")
     if store.has_batch(batch_id):
         return BatchReport(dict.fromkeys(["crosswalk", "persons", *FEED_LOADS, "rejects"], 0))
     with store.one_commit():
+        if files is not None:
+            store.append("feed_files", files, batch_id)
         return BatchReport(_load_feed(spark, store, feed, crosswalk, batch_id))
 
 
@@ -124,7 +151,7 @@ def process_snapshot_year(spark: SparkSession, store: HistoryStore, snapshots: D
                           year: int, batch_id: str | None = None) -> BatchReport:
     """Resolve persons of one snapshot year, then load birth, sex, registration, settlement and address."""
     rows = snapshots.where(F.col("snapshot_year") == year)
-    batch_id = batch_id or f"snapshot-{year}"
+    batch_id = batch_id or batch_id_of(snapshots, f"snapshot-{year}")
     if store.has_batch(batch_id):
         return BatchReport(dict.fromkeys(["crosswalk", "persons", *snap.SNAPSHOT_LOADS], 0))
     with store.one_commit():

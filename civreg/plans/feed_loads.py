@@ -333,30 +333,46 @@ def _number_after_stored(df: DataFrame, order, stored: DataFrame | None, seq) ->
     return out
 
 
+#: The value that each of these histories keeps.
+SINGLE_VALUES = {"birth": "born_on", "sex": "type_id"}
+
+
+def value_images(name: str, feed: DataFrame, crosswalk: DataFrame, images: FeedImages | None = None
+                 ) -> tuple[list[tuple[DataFrame, object]], DataFrame]:
+    """Usable images of the birth or sex load per person, each part with its sequencer, and the rejected images."""
+    if name == "birth":
+        value = decode_int_date("birth_date")
+        checks = [
+            _time_check(),
+            ("missing_date", "birth_date", F.col("birth_date").isNull()),
+            _date_check("birth_date", "born_on"),
+        ]
+    else:
+        value = sex_type_id("sex")
+        checks = [_time_check(), ("unknown_code", "sex", F.col("type_id").isNull())]
+    column = SINGLE_VALUES[name]
+    unlinked, parts = _typed(_load_images(feed, crosswalk, images, name), lambda df: df.withColumn(column, value))
+    usable = [(_valid(df, checks).select("person_id", *ORDER, column), seq) for df, seq in parts]
+    return usable, _rejects(unlinked, name, checks)
+
+
+def _load_values(name: str, feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None,
+                 images: FeedImages | None) -> LoadResult:
+    parts, rejects = value_images(name, feed, crosswalk, images)
+    rows = _per_part(parts, lambda df, seq: merge_with_history(df, stored, [SINGLE_VALUES[name]], seq))
+    return LoadResult(_finish(rows, name), rejects)
+
+
 def load_birth(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
                images: FeedImages | None = None) -> LoadResult:
     """Birth-date changes from both images of every message kind."""
-    unlinked, parts = _typed(_load_images(feed, crosswalk, images, "birth"),
-                             lambda df: df.withColumn("born_on", decode_int_date("birth_date")))
-    checks = [
-        _time_check(),
-        ("missing_date", "birth_date", F.col("birth_date").isNull()),
-        _date_check("birth_date", "born_on"),
-    ]
-    rows = _per_part(parts, lambda df, seq: merge_with_history(
-        _valid(df, checks).select("person_id", *ORDER, "born_on"), stored, ["born_on"], seq))
-    return LoadResult(_finish(rows, "birth"), _rejects(unlinked, "birth", checks))
+    return _load_values("birth", feed, crosswalk, stored, images)
 
 
 def load_sex(feed: DataFrame, crosswalk: DataFrame, stored: DataFrame | None = None,
              images: FeedImages | None = None) -> LoadResult:
     """Sex changes from both images of every kind; unknown codes are dropped before comparing."""
-    unlinked, parts = _typed(_load_images(feed, crosswalk, images, "sex"),
-                             lambda df: df.withColumn("type_id", sex_type_id("sex")))
-    checks = [_time_check(), ("unknown_code", "sex", F.col("type_id").isNull())]
-    rows = _per_part(parts, lambda df, seq: merge_with_history(
-        _valid(df, checks).select("person_id", *ORDER, "type_id"), stored, ["type_id"], seq))
-    return LoadResult(_finish(rows, "sex"), _rejects(unlinked, "sex", checks))
+    return _load_values("sex", feed, crosswalk, stored, images)
 
 
 # ---------------------------------------------------------------------------

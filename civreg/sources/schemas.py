@@ -84,6 +84,10 @@ CROSSWALK = _struct(
 )
 DELETIONS = _struct([("person_id", LONG), ("seq", LONG), ("status", BOOL)] + ENVELOPE[2:])
 
+DELETION_NOTICES = _struct([("notice_ref", LONG), ("action", STR), ("message_time", STR), ("admin_no", LONG),
+                            ("citizen_no", LONG), ("valid_date", INT)])
+FEED_CSV_LINES = _struct([("delivery_id", LONG), ("line_no", LONG), ("line", STR)])
+
 STREETS = _struct([("street_id", LONG), ("street_code", INT), ("name", STR), ("valid_at", TS)])
 ADDRESS_NUMBERS = _struct(
     [
@@ -134,6 +138,8 @@ RAW_TABLES: dict[str, T.StructType] = {
     "snapshots": SNAPSHOTS,
     "crosswalk": CROSSWALK,
     "deletions": DELETIONS,
+    "deletion_notices": DELETION_NOTICES,
+    "feed_csv_lines": FEED_CSV_LINES,
     "streets": STREETS,
     "address_numbers": ADDRESS_NUMBERS,
     "object_links": OBJECT_LINKS,

@@ -14,7 +14,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 TABLES = [
     "change_feed", "snapshots", "crosswalk", "deletions", "streets", "address_numbers", "object_links",
-    "dwelling_cycles", "berth_cycles", "pitch_cycles", "neighbourhoods", "address_probes",
+    "dwelling_cycles", "berth_cycles", "pitch_cycles", "neighbourhoods", "address_probes", "deletion_notices", "feed_csv_lines",
 ]
 
 
