@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civreg.functions.timecodes import decode_message_time, ts_literal
 from civreg.operators.history import state_as_known
 from civreg.plans import addresses as addr
-from civreg.plans import audits, csv_landing, deletions, feed_views, filling, readers, reports
+from civreg.plans import audits, code_tables, continuity, csv_landing, deletions, feed_views, filling, readers, reports
 from civreg.plans import identity
 from civreg.plans import snapshot_loads as snap
 from civreg.plans.feed_loads import FEED_LOADS, LOAD_OUTPUT_COLUMNS, load_all
@@ -70,6 +70,10 @@ def quarantine_feed_values(spark, folder):
     return feed_views.quarantine_feed_values(_t(spark, folder).change_feed)
 
 
+def feed_continuity_breaks(spark, folder):
+    return continuity.feed_continuity_breaks(_t(spark, folder).change_feed)
+
+
 def unresolved_feed_images(spark, folder):
     t = _t(spark, folder)
     return feed_views.unresolved_feed_images(t.change_feed, t.crosswalk)
@@ -409,6 +413,13 @@ def change_feed_csv_landing(spark, folder, store_folder: str | None = None):
     return store.read("csv_feed", csv_landing.LANDED_SCHEMA)
 
 
+def load_code_tables(spark, folder, store_folder: str | None = None):
+    """Store the code tables, and show how often the data use each code, known or not."""
+    t = _t(spark, folder)
+    codes = code_tables.store_code_tables(_store(spark, "codes", store_folder))
+    return code_tables.code_uses(codes, t.crosswalk, t.change_feed, t.snapshots)
+
+
 def process_feed_batch(spark, folder, store_folder: str | None = None):
     """Load the files of the feed that the store hasn't read yet into the register; count what they add."""
     t = _t(spark, folder)
