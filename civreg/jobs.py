@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from civreg.functions.timecodes import decode_message_time, ts_literal
 from civreg.operators.history import state_as_known
 from civreg.plans import addresses as addr
-from civreg.plans import audits, code_tables, continuity, csv_landing, deletions, feed_views, filling, readers, reports
+from civreg.plans import accounts, audits, bitemporal, code_tables, continuity, csv_landing, deletions, feed_views, filling
+from civreg.plans import publishing, readers, reports, residence
 from civreg.plans import identity
 from civreg.plans import snapshot_loads as snap
 from civreg.plans.feed_loads import FEED_LOADS, LOAD_OUTPUT_COLUMNS, load_all
@@ -207,6 +208,17 @@ def enrich_address_history(spark, folder):
     return addr.enrich_address_history(_history(t, "address"), *_register(t))
 
 
+def address_history_as_of_probe_time(spark, folder):
+    t = _t(spark, folder)
+    return addr.address_history_as_of_probe_time(_history(t, "address"), *_register(t))
+
+
+def residence_days_by_neighbourhood(spark, folder, until=residence.DEFAULT_UNTIL):
+    t = _t(spark, folder)
+    hist = feed_histories(t, ["death", "address"])
+    return residence.residence_days_by_neighbourhood(hist["address"], hist["death"], *_register(t), until=until)
+
+
 def address_numbers_as_of(spark, folder):
     t = _t(spark, folder)
     return addr.address_numbers_as_of(t.address_numbers, t.streets)
@@ -266,6 +278,10 @@ def registration_intervals(spark, folder):
     return readers.registration_intervals(_history(_t(spark, folder), "registration"))
 
 
+def bitemporal_registrations(spark, folder):
+    return bitemporal.bitemporal_registrations(_history(_t(spark, folder), "registration"))
+
+
 def address_intervals(spark, folder):
     return readers.address_intervals(_history(_t(spark, folder), "address"))
 
@@ -361,6 +377,12 @@ def vital_events_per_year(spark, folder):
     return reports.vital_events_per_year(hist["birth"], hist["death"])
 
 
+def population_accounts(spark, folder, first_year: int = 2010, last_year: int = 2016):
+    t = _t(spark, folder)
+    hist = feed_histories(t, ["birth", "registration", "settlement", "death"])
+    return accounts.population_accounts(hist | {"deletion": t.deletions}, first_year, last_year)
+
+
 def moves_per_municipality_per_year(spark, folder):
     return reports.moves_per_municipality_per_year(_history(_t(spark, folder), "registration"))
 
@@ -443,6 +465,12 @@ def deletion_history_load(spark, folder, store_folder: str | None = None):
     return store.read("deletions", schemas.DELETIONS).select("person_id", "seq", "status", "valid_at", "notified_at")
 
 
+def publish_histories(spark, folder, store_folder: str | None = None):
+    """Publish the sound rows of the six histories, and return for every row whether and why it was withheld."""
+    store = _store(spark, "published", store_folder)
+    return publishing.publish(store, feed_histories(_t(spark, folder), materialize=True))
+
+
 def process_snapshot_year(spark, folder, year: int = 2014, store_folder: str | None = None):
     t = _t(spark, folder)
     store = _store(spark, "snapshot-year", store_folder)
