@@ -6,11 +6,12 @@ which may overlap.  Gradient boosted trees score each proposal by its form
 (digits, groups, separators) and by the words before it, and the best of those
 above a threshold are added where no span is yet.
 
-The trees learn from the corpus itself: in a bounded sample of documents, a
-proposal is true if a strict match covers it.  What only the strict patterns
-can see, such as a leading plus sign or a check digit, is not among the
-features.  The threshold is set on other documents than the trees were
-trained on, at the lowest score from which nearly all proposals are true.
+The trees learn from the corpus itself.  In a bounded sample of pieces of text,
+each strict match is written anew in looser forms, which are true, and made into
+numbers that only look alike, such as amounts, order numbers and card numbers
+with a wrong check digit, which are false.  So are all other proposals there.
+The threshold is set on other pieces than the trees were trained on, at the
+lowest score from which nearly all proposals are true.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 from civreg.llm.text import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
-#: At most about so many documents are sampled for training.
-SAMPLE_DOCUMENTS = 4000
+#: At most about so many documents are sampled for training, and of each a piece of at most so many characters.
+SAMPLE_DOCUMENTS = 20000
+PIECE = 1200
 MIN_PRECISION = 0.99
 
 Span = tuple[str, int, int]
@@ -102,7 +104,8 @@ def proposals(text: str) -> list[tuple[Span, list[float]]]:
             out.append(((kind, m.start(), m.end()), [
                 KINDS.index(kind), len(span), sum(map(len, groups)), len(groups), max(map(len, groups), default=0),
                 min(map(len, groups), default=0), len(groups[-1]) if groups else 0,
-                sum(c.isalpha() for c in span), span.count("."), span.count(" "), span.count("-"), span.count("("),
+                sum(c.isalpha() for c in span), *map(span.count, [".", " ", "-", "(", "[", ",", ". "]),
+                kind == "card" and sum(map(len, groups)) < 20 and passes_luhn("".join(groups)),
                 max((int(g[:6]) for g in groups), default=0), cue.lastindex if cue else 0,
                 before[-1:].isspace() or not before, text[m.end():m.end() + 1].isspace() or m.end() == len(text)]))
     return out
@@ -174,15 +177,56 @@ class BoostedTrees:
         self.threshold = float(p[order][usable[-1]]) if len(usable) else np.inf
 
 
+def _rewritings(kind: str, span: str) -> list[tuple[str, bool]]:
+    """Texts to put in the place of a strict match that no strict pattern finds, and whether they still tell the same."""
+    if kind == "email":
+        name, host = span.split("@")
+        site, _, top = host.rpartition(".")
+        return [(f"{name} [at] {host}", True), (f"{name}(at){site}(dot){top}", True), (f"{name} @ {host}", True),
+                (f"{top} @ {site.split('.')[0]}. Then", False)]
+    groups = re.findall("[0-9]+", span)
+    digits = "".join(groups)
+    if kind == "ip":
+        return [("[.]".join(groups), True), (" . ".join(groups), True), ("(.)".join(groups), True),
+                (", ".join(groups), False), ("[.]".join([str(int(groups[0]) + 256), *groups[1:]]), False)]
+    if kind == "card":
+        wrong = digits[:-1] + str((int(digits[-1]) + 1) % 10)
+        return [(mark.join(re.findall("[0-9]{1,4}", d)), d is digits) for mark in (".", "/", "  ") for d in (digits, wrong)]
+    area, first, last = digits[-10:-7], digits[-7:-4], digits[-4:]
+    return [(f"({area}) {first}-{last}", True), (f"{area}-{first}-{last}", True), (f"{area}.{first}.{last}", True),
+            (f"{area} {first} {last}", True), (f"20{last[:2]}-{area}{first}", False), (f"{area[:2]} {first} 000", False)]
+
+
+def rewritten(text: str) -> Iterator[tuple[str, list[Span]]]:
+    """The text with its strict matches in looser forms, once per form, and where true ones are now."""
+    spans, at = [], 0
+    for span in strict_spans(text):
+        if span[1] >= at:
+            spans.append((span, _rewritings(span[0], text[span[1]:span[2]])))
+            at = span[2]
+    for turn in range(max((len(forms) for _, forms in spans), default=1)):
+        out, true, at, size = [], [], 0, 0
+        for (kind, a, b), forms in spans:
+            form, same = forms[turn % len(forms)]
+            size += a - at
+            out += [text[at:a], form]
+            if same:
+                true.append((kind, size, size + len(form)))
+            size, at = size + len(form), b
+        yield "".join([*out, text[at:]]), true
+
+
 def train(texts: list[str], precision: float = MIN_PRECISION) -> BoostedTrees | None:
-    """Trees for proposals, from texts whose strict matches say what is true; None if there is nothing to learn."""
+    """Trees for proposals that no strict match covers, learned from rewritten texts; None if there is nothing to learn."""
     x, y, part = [], [], []
     for i, text in enumerate(texts):
-        covered = strict_spans(text)
-        for (kind, a, b), features in proposals(text):
-            x.append(features)
-            y.append(any(k == kind and s < b and a < e for k, s, e in covered))
-            part.append(i % 3 == 0)
+        for changed, true in rewritten(text):
+            covered = strict_spans(changed)
+            for (kind, a, b), features in proposals(changed):
+                if not any(s < b and a < e for _, s, e in covered):
+                    x.append(features)
+                    y.append(any(k == kind and s < b and a < e for k, s, e in true))
+                    part.append(i % 3 == 0)
     if len(set(y)) < 2:
         return None
     x, y, part = np.array(x, dtype=float), np.array(y, dtype=float), np.array(part)
@@ -232,11 +276,15 @@ def personal_data(docs: DataFrame, model: BoostedTrees | None, id_col: str = "do
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documents: int = SAMPLE_DOCUMENTS) -> BoostedTrees | None:
-    """Trees trained on about ``documents`` texts with a digit or at sign, chosen by a hash of the id."""
+    """Trees trained on those of about ``documents`` documents, chosen by a hash of the id, that have a digit or at sign.
+
+    Of each, the piece around the first of these is used.
+    """
     total = docs.count()
     share = int((1 << 20) * min(1.0, documents / max(total, 1)))
+    piece = F.regexp_extract(text_col, f"(?s).{{0,100}}[0-9@].{{0,{PIECE - 101}}}", 0)
     rows = docs.where((F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 20)) < share)
-                      & F.col(text_col).rlike("[0-9@]")).select(id_col, text_col).collect()
+                      & F.col(text_col).rlike("[0-9@]")).select(id_col, piece).collect()
     return train([r[1] for r in sorted(rows, key=lambda r: (r[0] is None, r[0], r[1]))])
 
 
