@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from civreg.functions.timecodes import decode_message_time, ts_literal
 from civreg.operators.history import state_as_known
 from civreg.plans import addresses as addr
-from civreg.plans import accounts, audits, bitemporal, code_tables, continuity, csv_landing, deletions, feed_views, filling
-from civreg.plans import publishing, readers, reports, residence
+from civreg.plans import accounts, audits, bitemporal, code_tables, continuity, csv_deliveries, csv_landing, deletions, feed_views
+from civreg.plans import filling, publishing, readers, reports, residence
 from civreg.plans import identity
 from civreg.plans import snapshot_loads as snap
 from civreg.plans.feed_loads import FEED_LOADS, LOAD_OUTPUT_COLUMNS, load_all
@@ -450,6 +450,17 @@ def process_feed_batch(spark, folder, store_folder: str | None = None):
     return batch.process_feed_batch(spark, store, feed, t.crosswalk, files=files).to_frame(spark)
 
 
+def process_csv_deliveries(spark, folder, store_folder: str | None = None):
+    """Load the feed and then the CSV deliveries that follow it; return the history rows that each delivery has added."""
+    t = _t(spark, folder)
+    store = _store(spark, "csv-deliveries", store_folder)
+    if delivery := batch.unread_part(store, t.change_feed, "feed_files"):
+        feed, files = delivery
+        batch.process_feed_batch(spark, store, feed, t.crosswalk, files=files)
+    csv_deliveries.process_deliveries(store, t.feed_csv_lines, t.crosswalk)
+    return csv_deliveries.rows_added(store)
+
+
 def fill_register_from_sources(spark, folder, store_folder: str | None = None):
     """Fill a register from snapshots, change feed and deletion notices; count what each has added per table."""
     t = _t(spark, folder)
