@@ -16,7 +16,7 @@ from civreg.functions.timecodes import decode_message_time, ts_literal
 from civreg.operators.history import state_as_known
 from civreg.plans import addresses as addr
 from civreg.plans import accounts, audits, bitemporal, code_tables, continuity, csv_deliveries, csv_landing, deletions, feed_views
-from civreg.plans import filling, publishing, readers, reports, residence
+from civreg.plans import filling, publishing, readers, reports, residence, snapshot_output
 from civreg.plans import identity
 from civreg.plans import snapshot_loads as snap
 from civreg.plans.feed_loads import FEED_LOADS, LOAD_OUTPUT_COLUMNS, load_all
@@ -450,6 +450,20 @@ def process_feed_batch(spark, folder, store_folder: str | None = None):
     return batch.process_feed_batch(spark, store, feed, t.crosswalk, files=files).to_frame(spark)
 
 
+def produce_resident_snapshot(spark, folder, year: int = 2017, store_folder: str | None = None):
+    """Resolve the persons of the feed, and write the year's snapshot of the home municipality to table ``snapshots``."""
+    t = _t(spark, folder)
+    store = _store(spark, "resident-snapshot", store_folder)
+    batch_id = batch.batch_id_of(t.change_feed, f"residents-{year}")
+    if not store.has_batch(batch_id):
+        with store.one_commit():
+            crosswalk, _ = batch.resolve_and_store(spark, store, identity.feed_pairs(t.change_feed), t.crosswalk, batch_id)
+            histories = {name: r.rows for name, r in load_all(t.change_feed, crosswalk).items()}
+            rows = snapshot_output.resident_snapshot(histories, t.change_feed, crosswalk, t.deletions, year)
+            store.append("snapshots", rows, batch_id, schemas.SNAPSHOTS)
+    return store.read_batch("snapshots", batch_id)
+
+
 def process_csv_deliveries(spark, folder, store_folder: str | None = None):
     """Load the feed and then the CSV deliveries that follow it; return the history rows that each delivery has added."""
     t = _t(spark, folder)
