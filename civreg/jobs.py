@@ -16,7 +16,7 @@ from civreg.functions.timecodes import decode_message_time, ts_literal
 from civreg.operators.history import state_as_known
 from civreg.plans import addresses as addr
 from civreg.plans import accounts, audits, bitemporal, code_tables, continuity, csv_deliveries, csv_landing, deletions, feed_views
-from civreg.plans import filling, publishing, readers, reports, residence, snapshot_output
+from civreg.plans import filling, nearest_addresses, publishing, readers, reports, residence, snapshot_output
 from civreg.plans import identity
 from civreg.plans import snapshot_loads as snap
 from civreg.plans.feed_loads import FEED_LOADS, LOAD_OUTPUT_COLUMNS, load_all
@@ -87,59 +87,68 @@ def ambiguous_feed_links(spark, folder):
 
 # --- feed loads ----------------------------------------------------------------
 
-def _load(spark, folder, name):
-    return _history(_t(spark, folder), name).select(*LOAD_OUTPUT_COLUMNS[name])
+def _load(spark, folder, name, store_folder):
+    """Append the feed's changes to one history, rejects beside it; return the rows added."""
+    t = _t(spark, folder)
+    store = _store(spark, f"{name}-history", store_folder)
+    batch_id = batch.batch_id_of(t.change_feed, f"feed-{name}")
+    rows = batch.append_history(store, name, FEED_LOADS[name], t.change_feed, t.crosswalk, batch_id)
+    return rows.select(*LOAD_OUTPUT_COLUMNS[name])
 
 
-def load_birth_history(spark, folder):
-    return _load(spark, folder, "birth")
+def load_birth_history(spark, folder, store_folder: str | None = None):
+    return _load(spark, folder, "birth", store_folder)
 
 
-def load_sex_history(spark, folder):
-    return _load(spark, folder, "sex")
+def load_sex_history(spark, folder, store_folder: str | None = None):
+    return _load(spark, folder, "sex", store_folder)
 
 
-def load_registration_history(spark, folder):
-    return _load(spark, folder, "registration")
+def load_registration_history(spark, folder, store_folder: str | None = None):
+    return _load(spark, folder, "registration", store_folder)
 
 
-def load_settlement_history(spark, folder):
-    return _load(spark, folder, "settlement")
+def load_settlement_history(spark, folder, store_folder: str | None = None):
+    return _load(spark, folder, "settlement", store_folder)
 
 
-def load_death_history(spark, folder):
-    return _load(spark, folder, "death")
+def load_death_history(spark, folder, store_folder: str | None = None):
+    return _load(spark, folder, "death", store_folder)
 
 
-def load_address_history(spark, folder):
-    return _load(spark, folder, "address")
+def load_address_history(spark, folder, store_folder: str | None = None):
+    return _load(spark, folder, "address", store_folder)
 
 
 # --- snapshot loads ------------------------------------------------------------
 
-def load_snapshot_birth(spark, folder):
+def _load_snapshots(spark, folder, name, store_folder):
+    """Append one row per person and snapshot year to one history, rejects beside it; return the rows added."""
     t = _t(spark, folder)
-    return snap.load_snapshot_birth(t.snapshots, t.crosswalk).rows
+    store = _store(spark, f"{name}-snapshots", store_folder)
+    batch_id = batch.batch_id_of(t.snapshots, f"snapshots-{name}")
+    rows = batch.append_history(store, name, snap.SNAPSHOT_LOADS[name], t.snapshots, t.crosswalk, batch_id)
+    return rows.drop("recorded_at", "stored_at")
 
 
-def load_snapshot_sex(spark, folder):
-    t = _t(spark, folder)
-    return snap.load_snapshot_sex(t.snapshots, t.crosswalk).rows
+def load_snapshot_birth(spark, folder, store_folder: str | None = None):
+    return _load_snapshots(spark, folder, "birth", store_folder)
 
 
-def load_snapshot_registration(spark, folder):
-    t = _t(spark, folder)
-    return snap.load_snapshot_registration(t.snapshots, t.crosswalk).rows
+def load_snapshot_sex(spark, folder, store_folder: str | None = None):
+    return _load_snapshots(spark, folder, "sex", store_folder)
 
 
-def load_snapshot_settlement(spark, folder):
-    t = _t(spark, folder)
-    return snap.load_snapshot_settlement(t.snapshots, t.crosswalk).rows
+def load_snapshot_registration(spark, folder, store_folder: str | None = None):
+    return _load_snapshots(spark, folder, "registration", store_folder)
 
 
-def load_snapshot_address(spark, folder):
-    t = _t(spark, folder)
-    return snap.load_snapshot_address(t.snapshots, t.crosswalk).rows
+def load_snapshot_settlement(spark, folder, store_folder: str | None = None):
+    return _load_snapshots(spark, folder, "settlement", store_folder)
+
+
+def load_snapshot_address(spark, folder, store_folder: str | None = None):
+    return _load_snapshots(spark, folder, "address", store_folder).drop("register_id", "municipality")
 
 
 def quarantine_snapshot_values(spark, folder):
@@ -153,14 +162,20 @@ def snapshot_resident_changes(spark, folder):
 
 # --- identity --------------------------------------------------------------------
 
-def resolve_feed_persons(spark, folder):
+def resolve_feed_persons(spark, folder, store_folder: str | None = None):
+    """Store the persons and identifiers that the feed adds, and the pairs processed; return the new identifiers."""
     t = _t(spark, folder)
-    return identity.resolve_persons(spark, identity.feed_pairs(t.change_feed), t.crosswalk).crosswalk_rows
+    store = _store(spark, "feed-persons", store_folder)
+    return batch.resolve_batch(store, identity.feed_pairs(t.change_feed), t.crosswalk,
+                               batch.batch_id_of(t.change_feed, "feed-persons"))
 
 
-def resolve_snapshot_persons(spark, folder):
+def resolve_snapshot_persons(spark, folder, store_folder: str | None = None):
+    """As ``resolve_feed_persons``, for the resident snapshots."""
     t = _t(spark, folder)
-    return identity.resolve_persons(spark, identity.snapshot_pairs(t.snapshots), t.crosswalk).crosswalk_rows
+    store = _store(spark, "snapshot-persons", store_folder)
+    return batch.resolve_batch(store, identity.snapshot_pairs(t.snapshots), t.crosswalk,
+                               batch.batch_id_of(t.snapshots, "snapshot-persons"))
 
 
 def audit_shared_identifiers(spark, folder):
@@ -203,6 +218,11 @@ def lookup_failure_reasons(spark, folder):
     return addr.lookup_failure_reasons(t.address_probes, *_register(t))
 
 
+def locate_unmatched_addresses(spark, folder):
+    t = _t(spark, folder)
+    return nearest_addresses.locate_unmatched_addresses(t.address_probes, *_register(t))
+
+
 def enrich_address_history(spark, folder):
     t = _t(spark, folder)
     return addr.enrich_address_history(_history(t, "address"), *_register(t))
@@ -507,21 +527,21 @@ def rerun_adds_nothing(spark, folder):
     return batch.rerun_adds_nothing(spark, t.change_feed, t.crosswalk)
 
 
-def merge_late_birth_messages(spark, folder):
+def merge_late_birth_messages(spark, folder, store_folder: str | None = None):
     t = _t(spark, folder)
-    return batch.merge_late_messages(spark, t.change_feed, t.crosswalk, "birth").select(
+    return batch.merge_late_messages(_store(spark, "late-birth", store_folder), t.change_feed, t.crosswalk, "birth").select(
         "person_id", "seq", "born_on", "notified_at")
 
 
-def merge_late_sex_messages(spark, folder):
+def merge_late_sex_messages(spark, folder, store_folder: str | None = None):
     t = _t(spark, folder)
-    return batch.merge_late_messages(spark, t.change_feed, t.crosswalk, "sex").select(
+    return batch.merge_late_messages(_store(spark, "late-sex", store_folder), t.change_feed, t.crosswalk, "sex").select(
         "person_id", "seq", "type_id", "notified_at")
 
 
-def registration_history_from_baseline(spark, folder):
+def registration_history_from_baseline(spark, folder, store_folder: str | None = None):
     t = _t(spark, folder)
-    return batch.registration_history_from_baseline(t.snapshots, t.crosswalk, t.change_feed)
+    return batch.registration_history_from_baseline(_store(spark, "baseline", store_folder), t.snapshots, t.crosswalk, t.change_feed)
 
 
 def reconcile_snapshot_with_feed(spark, folder):

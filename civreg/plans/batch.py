@@ -9,7 +9,10 @@ batches build on its persons: repeating it adds nothing and reports 0 rows.
 from __future__ import annotations
 
 import hashlib
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,11 +23,13 @@ from civreg.operators.history import assign_sequence
 from civreg.operators.keys import assign_consecutive_keys
 from civreg.plans import feed_views, identity
 from civreg.plans import snapshot_loads as snap
-from civreg.plans.feed_loads import FEED_LOADS, load_all
+from civreg.plans.feed_loads import FEED_LOADS, LoadResult, load_all
 from civreg.sources import schemas
 from civreg.sources.storage import HistoryStore
 from civreg.sources.storage import cut_lineage
 
+log = logging.getLogger(__name__)
+
 PERSONS_SCHEMA = schemas._struct([("person_id", schemas.LONG), ("notified_at", schemas.TS),
                                   ("stored_at", schemas.TS)])
 LEDGER_SCHEMA = schemas._struct([(c, t) for c, t in [
@@ -117,6 +122,45 @@ def resolve_and_store(spark: SparkSession, store: HistoryStore, pairs: DataFrame
     return extended, counts
 
 
+def resolve_batch(store: HistoryStore, pairs: DataFrame, crosswalk: DataFrame, batch_id: str) -> DataFrame:
+    """Resolve pairs to persons as one committed batch; the crosswalk rows that it has added, and which persons are new.
+
+    A committed batch isn't resolved again, but its rows are returned all the same.
+    """
+    if not store.has_batch(batch_id):
+        with store.one_commit():
+            _, counts = resolve_and_store(store.spark, store, pairs, crosswalk, batch_id)
+        log.info("%s: %d new persons, %d new crosswalk rows", batch_id, counts["persons"], counts["crosswalk"])
+    new = store.read_batch("persons", batch_id).select("person_id", F.lit(True).alias("new_person"))
+    return store.read_batch("crosswalk", batch_id).join(new, "person_id", "left").select(
+        "person_id", "type_id", "code", "notified_at", F.coalesce("new_person", F.lit(False)).alias("new_person"))
+
+
+def append_histories(store: HistoryStore, load: Callable[[dict[str, DataFrame]], dict[str, LoadResult]],
+                     names: Sequence[str], batch_id: str) -> None:
+    """Append what ``load`` adds to the named histories, with all rejects, as one batch; nothing if it is committed.
+
+    ``load`` gets the stored rows of each history that has any.
+    """
+    if store.has_batch(batch_id):
+        return
+    results = load({name: store.read(name, schemas.history_schema(name)) for name in names if store.committed(name)})
+    columns = {f.name: f.dataType for f in REJECTS_SCHEMA}
+    rejects = [r.rejects.select(*[(F.col(c) if c in r.rejects.columns else F.lit(None)).cast(t).alias(c)
+                                  for c, t in columns.items()]) for r in results.values()]
+    with store.one_commit():
+        for name, result in results.items():
+            store.append(name, result.rows, batch_id, schemas.history_schema(name))
+        store.append("rejects", reduce(DataFrame.unionByName, rejects), batch_id, REJECTS_SCHEMA)
+
+
+def append_history(store: HistoryStore, name: str, load: Callable[..., LoadResult], source: DataFrame,
+                   crosswalk: DataFrame, batch_id: str) -> DataFrame:
+    """Append what one source adds to one history, and return the rows of that batch."""
+    append_histories(store, lambda stored: {name: load(source, crosswalk, stored.get(name))}, [name], batch_id)
+    return store.read_batch(name, batch_id)
+
+
 def process_feed_batch(spark: SparkSession, store: HistoryStore, feed: DataFrame, crosswalk: DataFrame,
                        batch_id: str | None = None, files: DataFrame | None = None) -> BatchReport:
     """Land, resolve persons, then load the six histories of one feed batch; a committed batch adds nothing.
@@ -197,25 +241,25 @@ def median_message_ref(feed: DataFrame):
     return ranked.where(F.col("_rank") == n // 2 + 1).first()["message_ref"]
 
 
-def merge_late_messages(spark: SparkSession, feed: DataFrame, crosswalk: DataFrame, name: str) -> DataFrame:
-    """Load the later half of the feed into the history built from the earlier half."""
-    split = median_message_ref(feed)
-    early = feed.where(F.col("message_ref") < F.lit(split))
-    late = feed.where(F.col("message_ref") >= F.lit(split))
-    load = FEED_LOADS[name]
-    stored = load(early, crosswalk).rows.transform(cut_lineage)
-    return load(late, crosswalk, stored).rows
+def merge_late_messages(store: HistoryStore, feed: DataFrame, crosswalk: DataFrame, name: str) -> DataFrame:
+    """Append the earlier half of the feed to a history, then the later half; return the rows that the later half adds."""
+    split = F.lit(median_message_ref(feed))
+    batch_id = batch_id_of(feed, name)
+    append_history(store, name, FEED_LOADS[name], feed.where(F.col("message_ref") < split), crosswalk, f"{batch_id}-early")
+    return append_history(store, name, FEED_LOADS[name], feed.where(F.col("message_ref") >= split), crosswalk,
+                          f"{batch_id}-late")
 
 
-def registration_history_from_baseline(snapshots: DataFrame, crosswalk: DataFrame, feed: DataFrame,
+def registration_history_from_baseline(store: HistoryStore, snapshots: DataFrame, crosswalk: DataFrame, feed: DataFrame,
                                        baseline_year: int = 2014) -> DataFrame:
-    """The 2014 snapshot as stored baseline, followed by the feed's registration changes."""
-    base = snap.load_snapshot_registration(snapshots.where(F.col("snapshot_year") == baseline_year), crosswalk).rows
-    base = base.transform(cut_lineage)
-    feed_rows = FEED_LOADS["registration"](feed, crosswalk, base).rows
+    """Store a year's snapshot as the baseline, then append the feed's registration changes; return both."""
+    residents = snapshots.where(F.col("snapshot_year") == baseline_year)
+    base = append_history(store, "registration", snap.load_snapshot_registration, residents, crosswalk,
+                          batch_id_of(snapshots, f"baseline-{baseline_year}"))
+    changes = append_history(store, "registration", FEED_LOADS["registration"], feed, crosswalk, batch_id_of(feed, "feed"))
     cols = ["person_id", "seq", "municipality", "registered_on", "notified_at"]
     return base.select(*cols, F.lit(True).alias("from_baseline")).unionByName(
-        feed_rows.select(*cols, F.lit(False).alias("from_baseline")))
+        changes.select(*cols, F.lit(False).alias("from_baseline")))
 
 
 def reconcile_snapshot_with_feed(snapshots: DataFrame, crosswalk: DataFrame, registrations: DataFrame,

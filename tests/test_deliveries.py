@@ -124,7 +124,7 @@ def test_streamed_merge_in_any_order_with_restarts(spark):
         feed_stream.run_to_end(lambda: late_merge.merge_stream(stream, t.crosswalk, stored, store, store.path("_checkpoint")))
     for name, value in (("birth", "born_on"), ("sex", "type_id")):
         columns = ["person_id", "seq", value, "notified_at"]
-        expected = batch.merge_late_messages(spark, t.change_feed, t.crosswalk, name).select(columns)
+        expected = batch.merge_late_messages(_store(spark), t.change_feed, t.crosswalk, name).select(columns)
         assert _rows(late_merge.added_rows(store, name).select(columns)) == _rows(expected)
     assert store.read("rejects").count() > 0
 

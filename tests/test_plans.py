@@ -9,15 +9,16 @@ import io
 import pytest
 
 from civreg import jobs
+from civreg.plans.feed_loads import FEED_LOADS
+from civreg.plans.snapshot_loads import SNAPSHOT_LOADS
+from civreg.sources.tables import RegisterTables
 from conftest import folder
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "SinglePartition")
 
 QUERIES = [
-    "feed_images", "stage_feed_identifiers", "quarantine_feed_values", "load_birth_history", "load_sex_history",
-    "load_registration_history", "load_settlement_history", "load_death_history", "load_address_history",
-    "load_snapshot_birth", "load_snapshot_address", "lookup_addresses", "lookup_failure_reasons",
+    "feed_images", "stage_feed_identifiers", "quarantine_feed_values", "lookup_addresses", "lookup_failure_reasons",
     "enrich_address_history", "address_numbers_as_of", "registration_as_known", "person_state_as_known",
     "registration_intervals", "active_persons", "municipal_moves", "migration_moves", "person_timeline",
     "audit_redundancy", "audit_history_order", "audit_address_moves", "ambiguous_feed_links",
@@ -39,6 +40,20 @@ def test_plan_is_distributed(spark, name):
     assert not found, f"{name}: {found}"
 
 
+@pytest.mark.parametrize("name", FEED_LOADS)
+def test_plan_of_feed_load_is_distributed(spark, name):
+    t = RegisterTables(spark, folder("sf0.001"))
+    plan = physical_plan(FEED_LOADS[name](t.change_feed, t.crosswalk).rows)
+    assert not [f for f in FORBIDDEN if f in plan]
+
+
+@pytest.mark.parametrize("name", SNAPSHOT_LOADS)
+def test_plan_of_snapshot_load_is_distributed(spark, name):
+    t = RegisterTables(spark, folder("sf0.001"))
+    plan = physical_plan(SNAPSHOT_LOADS[name](t.snapshots, t.crosswalk).rows)
+    assert not [f for f in FORBIDDEN if f in plan]
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = physical_plan(jobs.registration_as_known(spark, folder("sf0.001")))
     feed_scans = [line for line in plan.splitlines() if "ReadSchema" in line and "old_municipality" in line]
