@@ -1,7 +1,8 @@
 """Find licence notices by word-bigram Dice similarity to known templates.
 
-A text is compared line by line, paragraph by paragraph and as a whole, so a
-notice is found alone, wrapped over lines, or as the entire document.  Words
+A text is compared line by line, sentence by sentence, paragraph by paragraph
+and as a whole, so a notice is found alone, after a copyright line, wrapped over
+lines, in the comments above code, or as the entire document.  Words
 are letters and digits in lower case.  With ``a`` and ``b`` word pairs, the
 Dice coefficient is at most ``2 * min(a, b) / (a + b)``; a template is only
 compared when this bound reaches the threshold.  Versions of a licence differ
@@ -19,12 +20,21 @@ from civreg.llm.text import read_table
 
 MIN_DICE = 0.8
 
+_COMMENT = r"[ \t]*(?:#|//|/?\*|--)"
+#: The last line of a block of comments, with the line break after it.
+COMMENT_END = rf"(?m)^({_COMMENT}.*)\n(?!{_COMMENT})"
+#: What parts sentences, also where comment marks stand between them: a stop before a capital, or a blank line.
+SENTENCE_END = r"[.:;!?][\s#*/-]+(?=\p{Lu})|\n[ \t\r#*/-]*\n"
+
 #: Licence notices in common use: name, family, and the notice's words.
 TEMPLATES = [
     ("Apache-2.0", "permissive", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "permissive",
      'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
      "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "permissive",
+     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+     "with the License."),
     ("MIT", "permissive", "Released under the MIT License."),
     ("MIT", "permissive", "This project is licensed under the MIT License."),
     ("MIT", "permissive",
@@ -63,6 +73,7 @@ TEMPLATES = [
     ("MPL-2.0", "copyleft",
      "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
      "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "copyleft", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("ISC", "permissive",
      "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
      "granted, provided that the above copyright notice and this permission notice appear in all copies."),
@@ -111,7 +122,8 @@ def licence_notices(
         (max(pair.split(), key=len) for pair in pairs), key=len)[-int((1 - bound) * len(pairs) + 1e-9) - 1:]}
     telling = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(sorted(needed)) + r")(?![\p{L}\p{N}])"
     text = F.col(text_col)
-    parts = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"\n[ \t\r]*\n"), F.array(text)))
+    sentences = F.split(F.regexp_replace(text, COMMENT_END, "$1\n\n"), SENTENCE_END)
+    parts = F.array_distinct(F.concat(F.split(text, r"\n"), sentences, F.split(text, r"\n[ \t\r]*\n"), F.array(text)))
     compared = (
         docs.where(text.rlike(telling)).select(F.col(id_col).alias("id"), F.explode(parts).alias("part"))
         .where(F.col("part").rlike(telling))

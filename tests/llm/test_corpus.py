@@ -141,6 +141,21 @@ def test_licences(spark):
     assert got == {1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: [], 4: [], 5: ["Apache-2.0"]}
 
 
+def test_licences_inside_longer_lines_and_comments(spark):
+    notice = {name: text for name, _, text in licences.TEMPLATES if len(text) > 100}
+    wrapped = notice["GPL-3.0"].replace(" ", "\n# ", 8).replace("\n# ", " ", 4)
+    rows = [
+        (1, "(c) 2024 Example Ltd. All rights reserved. Call us for more about what we sell and where"),
+        (2, "#!/bin/sh\n# Copyright 2020 Someone\n#\n# " + wrapped + "\nset -e\necho building the whole thing now " + "x y " * 50),
+        (3, "/*\n * Copyright 2021 Someone\n * " + notice["MIT"].replace(", ", ",\n * ") + "\n */\nint main(void) { return run(); }"),
+        (4, "Our tools are described below. This work is licensed\nunder the GNU General Public License, version 2. They are many."),
+        (5, "We reserved all rooms. All guests have rights. Nobody is licensed to sing under the shower."),
+    ]
+    got = {r.doc_id: [n.licence for n in r.notices]
+           for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ["all-rights-reserved"], 2: ["GPL-3.0"], 3: ["MIT"], 4: ["GPL-2.0"], 5: []}
+
+
 def test_the_best_template_names_the_licence(spark):
     rows = [(i, notice) for i, (_, _, notice) in enumerate(licences.TEMPLATES)]
     got = {r.doc_id: [n.licence for n in r.notices]
