@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civreg import jobs
-from civreg.plans import batch
+from civreg.plans import batch, feed_loads
 from civreg.sources.storage import HistoryStore
 from civreg.sources.tables import RegisterTables
 from conftest import folder
@@ -86,3 +86,12 @@ def test_rerun_adds_nothing_per_load(spark):
     rows = batch.rerun_adds_nothing(spark, t.change_feed, t.crosswalk).collect()
     assert {r.target_table for r in rows} == set(HISTORIES)
     assert all(r.first_run_rows > 0 and r.second_run_rows == 0 for r in rows)
+
+
+def test_a_rerun_of_all_loads_links_the_feed_once_per_run(spark, monkeypatch):
+    t = RegisterTables(spark, folder("odd"))
+    linked = []
+    prepare = feed_loads.prepare_feed_images
+    monkeypatch.setattr(feed_loads, "prepare_feed_images", lambda *args: linked.append(1) or prepare(*args))
+    batch.rerun_adds_nothing(spark, t.change_feed.limit(200), t.crosswalk)
+    assert len(linked) == 2
