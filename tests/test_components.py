@@ -30,6 +30,13 @@ def test_letters_in_any_part_of_a_message_time_give_null(spark):
     assert got == [ts("2014-01-01 12:30:00")] + [None] * 16
 
 
+def test_message_times_are_padded_cut_and_checked_against_the_clock(spark):
+    wanted = {"20140101": ts("2014-01-01"), "2014010112300099x": ts("2014-01-01 12:30:00.990"), "2014010123596000": None,
+              "2014010124000000": None, "2014023112000000": None, "2014-01-01 12:30": None, "": None}
+    df = spark.createDataFrame([(t,) for t in wanted], "t string")
+    assert {r.t: r.at for r in df.select("t", decode_message_time("t").alias("at")).collect()} == wanted
+
+
 def test_a_feed_stored_as_a_folder_streams_whole_and_may_have_other_names(spark, tmp_path):
     rows = [feed_row(i, "T", "2014010112300000", new={"admin_no": i}) for i in range(5)]
     feed = feed_frame(spark, rows).repartition(3)
