@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from civreg.plans import feed_loads
 from civreg.plans.feed_loads import load_all, prepare_feed_images
 from civreg.sources.tables import RegisterTables
 from conftest import folder
@@ -41,3 +42,23 @@ def test_history_windows_split_heavy_persons(spark):
     plain_tl = sorted(tuple(r) for r in readers.person_timeline(hist).collect())
     split_tl = sorted(tuple(r) for r in readers.person_timeline(hist, heavy_rows=20).collect())
     assert plain_tl == split_tl
+
+
+def test_heavy_persons_with_many_pairs(spark, monkeypatch):
+    """Persons with too many identifier pairs to list are linked by a join, with the same images."""
+    t = RegisterTables(spark, folder("sf0.001"))
+
+    def images():
+        found = prepare_feed_images(t.change_feed, t.crosswalk, ["death"], heavy_rows=20)
+        return [sorted(map(repr, part.collect())) for part in (found.linked, found.heavy)]
+
+    listed = images()
+    monkeypatch.setattr(feed_loads, "FEW_PAIRS", 0)
+    assert images() == listed and listed[1]
+
+
+def test_message_times_are_decoded_once(spark):
+    t = RegisterTables(spark, folder("sf0.001"))
+    images = prepare_feed_images(t.change_feed, t.crosswalk, ["registration", "death"])
+    plan = images.linked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1
