@@ -34,26 +34,29 @@ def feed_continuity_breaks(feed: DataFrame) -> DataFrame:
     and blanks.  A missing old value contradicts nothing.  Of several messages
     at the same place, one that agrees is enough.
     """
-    timed = feed.distinct().withColumn("at", decode_message_time("message_time")).where("at IS NOT NULL").withColumn(
-        "day", F.to_date("at"))
-    place = ["admin_no", "day", "at", "message_ref"]
-    given = timed.where("new_admin_no IS NOT NULL").select(
-        F.col("new_admin_no").alias("admin_no"), *place[1:], F.transform(_values("new"), _plain).alias("new")).groupBy(
-        *place).agg(F.struct("message_ref", F.collect_set("new").alias("new")).alias("said"))
-    asked = timed.where("old_admin_no IS NOT NULL").select(
-        F.col("old_admin_no").alias("admin_no"), *place[1:], _values("old").alias("old")).distinct()
-    # At the same place, a message that asks stands before those that give, and so doesn't see them.
-    events = asked.withColumn("said", F.lit(None).cast(given.schema["said"].dataType)).unionByName(
-        given.withColumn("old", F.lit(None).cast("array<string>")))
-    in_day = Window.partitionBy("admin_no", "day").orderBy("at", "message_ref", F.col("said").isNotNull()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    def image(side: str, values: Column) -> Column:
+        return F.struct("at", F.col(f"{side}_admin_no").alias("admin_no"), F.lit(side == "new").alias("gives"), values.alias("values"))
+
+    images = feed.withColumn("at", decode_message_time("message_time")).select("message_ref", F.inline(F.array(
+        image("old", _values("old")), image("new", F.transform(_values("new"), _plain)))))
+    # One row per place, with all that is asked and given there.  Every use of the places reads the same shuffle.
+    places = (
+        images.withColumn("day", F.to_date("at")).where("admin_no IS NOT NULL AND day IS NOT NULL")
+        .repartition("admin_no", "day").groupBy("admin_no", "day", "at", "message_ref")
+        .agg(F.collect_set(F.when(~F.col("gives"), F.col("values"))).alias("asked"),
+             F.collect_set(F.when(F.col("gives"), F.col("values"))).alias("new"))
+        .withColumn("said", F.when(F.size("new") > 0, F.struct("message_ref", "new"))).drop("new")
+    )
+    # A message that asks doesn't see what is given at its own place.
+    in_day = Window.partitionBy("admin_no", "day").orderBy("at", "message_ref").rowsBetween(Window.unboundedPreceding, -1)
     earlier_days = Window.partitionBy("admin_no").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = events.groupBy("admin_no", "day").agg(
+    carried = places.groupBy("admin_no", "day").agg(
         F.max_by("said", F.when(F.col("said").isNotNull(), F.struct("at", "message_ref"))).alias("said")).select(
         "admin_no", "day", F.last("said", ignorenulls=True).over(earlier_days).alias("carried"))
     compared = (
-        events.withColumn("last_said", F.last("said", ignorenulls=True).over(in_day)).where("old IS NOT NULL")
+        places.withColumn("last_said", F.last("said", ignorenulls=True).over(in_day)).where(F.size("asked") > 0)
         .join(carried, ["admin_no", "day"]).withColumn("before", F.coalesce("last_said", "carried")).where("before IS NOT NULL")
+        .select("admin_no", "message_ref", "before", F.explode("asked").alias("old"))
         .select("admin_no", "message_ref", "before", F.posexplode("old").alias("field", "old_value"))
     )
     agrees = F.exists("before.new", lambda new: F.coalesce(F.get(new, F.col("field")) == _plain(F.col("old_value")), F.lit(False)))

@@ -30,3 +30,11 @@ def test_codes_are_stored_once(spark):
     kept = tempfile.mkdtemp(prefix="civreg-store-")
     first, again = (sorted(jobs.load_code_tables(spark, folder("odd"), kept).collect(), key=repr) for _ in range(2))
     assert first == again and HistoryStore(spark, kept).read("codes").count() == 6
+
+
+def test_messages_are_shuffled_once(spark):
+    rows = [feed_row(i, "W", "2015010110000000", {"admin_no": 1, "sex": "M"}, {"admin_no": 1, "sex": "V"}) for i in range(3)]
+    found = feed_continuity_breaks(feed_frame(spark, rows))
+    assert found.count() == 2 and len(found.collect()) == 2
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
