@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from civreg.functions.codes import KNOWN_TYPE_IDS
 from civreg.functions.timecodes import ts_literal
-from civreg.operators.images import unpivot_images
-from civreg.operators.linking import ID_COLUMNS, link_by_any_identifier
 from civreg.functions.addresses import is_invalid_postcode, postcode2, postcode4
-from civreg.functions.timecodes import decode_int_date, decode_message_time, is_invalid_int_date
+from civreg.functions.timecodes import decode_int_date, is_invalid_int_date
 from civreg.operators.sequence import HEAVY_ROWS, split_by_weight
+from civreg.plans.feed_loads import prepare_feed_images
 from civreg.plans.readers import municipal_moves
 
 # Payload compared by the redundancy audit, per history.
@@ -212,15 +211,14 @@ def audit_history_order(addresses: DataFrame, feed: DataFrame, crosswalk: DataFr
 
     Images that the address load rejects gave no row and are left out.
     """
-    images = unpivot_images(feed, [*ID_COLUMNS, "street_code", "house_no", "house_letter", "house_suffix",
-                                   "country", "postcode", "relation_date"])
-    images = images.where(~is_invalid_postcode("postcode") & ~is_invalid_int_date("relation_date")).select(
-        *ID_COLUMNS, "image", "street_code", "house_no", "house_letter", "house_suffix", "country",
-        decode_message_time("message_time").alias("notified_at"),
-        postcode4("postcode").alias("postcode4"), postcode2("postcode").alias("postcode2"),
-        decode_int_date("relation_date").alias("valid_at"),
-    ).where(F.col("notified_at").isNotNull())
-    linked = link_by_any_identifier(images, crosswalk).select("person_id", "notified_at", *ADDRESS_MATCH, "image")
+    # Linked as in the address load, which spreads persons in a large share of all messages over many tasks.
+    images = prepare_feed_images(feed, crosswalk, ["address"])
+    linked = _union([
+        part.where(~is_invalid_postcode("postcode") & ~is_invalid_int_date("relation_date")).select(
+            "person_id", "notified_at", "image", "street_code", "house_no", "house_letter", "house_suffix", "country",
+            postcode4("postcode").alias("postcode4"), postcode2("postcode").alias("postcode2"),
+            decode_int_date("relation_date").alias("valid_at"))
+        for part in (images.linked, images.heavy) if part is not None])
     sides = linked.groupBy("person_id", "notified_at", *ADDRESS_MATCH).agg(
         F.max((F.col("image") == 0).cast("int")).alias("_old"),
         F.max((F.col("image") == 1).cast("int")).alias("_new"),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from civreg.plans import audits
 from civreg.plans.audits import audit_history_order
 from civreg.plans.feed_loads import FEED_LOADS
 from civreg.sources import schemas
+from civreg.sources.tables import RegisterTables
+from conftest import folder
 
 
 def _feed(spark, *messages):
@@ -25,3 +28,22 @@ def test_rejected_old_image_is_no_violation(spark):
     addresses = FEED_LOADS["address"](feed, crosswalk).rows
     assert addresses.count() == 2
     assert audit_history_order(addresses, feed, crosswalk).count() == 0
+
+
+def test_order_of_heavy_persons(spark, monkeypatch):
+    """Persons in a large share of all messages are linked apart, with the same violations."""
+    t = RegisterTables(spark, folder("odd"))
+    addresses = FEED_LOADS["address"](t.change_feed, t.crosswalk).rows
+
+    def found():
+        return sorted(map(tuple, audit_history_order(addresses, t.change_feed, t.crosswalk).collect()))
+
+    ordinary, parts = found(), []
+    prepare = audits.prepare_feed_images
+
+    def with_heavy(*args):
+        parts.append(prepare(*args, heavy_rows=20))
+        return parts[-1]
+
+    monkeypatch.setattr(audits, "prepare_feed_images", with_heavy)
+    assert found() == ordinary and parts[0].heavy is not None
