@@ -7,10 +7,12 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from civreg import jobs
-from civreg.plans.feed_loads import FEED_LOADS
+from civreg.plans.feed_loads import FEED_LOADS, load_all
 from civreg.plans.snapshot_loads import SNAPSHOT_LOADS
+from civreg.sources.storage import cut_lineage
 from civreg.sources.tables import RegisterTables
 from conftest import folder
 
@@ -59,3 +61,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     feed_scans = [line for line in plan.splitlines() if "ReadSchema" in line and "old_municipality" in line]
     assert feed_scans, plan
     assert all("old_postcode" not in line for line in feed_scans)
+
+
+def test_loads_that_share_images_read_only_their_own_columns(spark):
+    t = RegisterTables(spark, folder("sf0.001"))
+    results = load_all(t.change_feed, t.crosswalk, loads=["death", "address"])
+    scans = [line for line in physical_plan(results["death"].rows).splitlines() if "ReadSchema" in line]
+    assert any("death_date" in line for line in scans), scans
+    assert not any("postcode" in line for line in scans), scans
+
+
+def test_steps_written_between_jobs_keep_columns_without_a_type(spark):
+    rows = cut_lineage(spark.range(3).select("id", F.lit(None).alias("nothing"), F.lit("x").alias("text")))
+    assert rows.columns == ["id", "nothing", "text"]
+    assert sorted(map(tuple, rows.collect())) == [(i, None, "x") for i in range(3)]
