@@ -17,6 +17,7 @@ used, because late messages must be accepted whenever they arrive.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from civreg.operators.images import unpivot_images
 from civreg.operators.linking import ID_COLUMNS, link_by_any_identifier
 from civreg.plans import identity
 from civreg.plans.batch import LANDED_SCHEMA, REJECTS_SCHEMA, land_feed, resolve_and_store
-from civreg.plans.feed_loads import FEED_LOADS, load_all
+from civreg.plans.feed_loads import FEED_LOADS, load_all, rejects_of
 from civreg.sources import schemas
 from civreg.sources.storage import HistoryStore, cut_lineage
 
@@ -57,12 +58,11 @@ def ingest_batch(store: HistoryStore, batch: DataFrame, crosswalk: DataFrame, ba
     retained = store.read("feed", LANDED_SCHEMA).select(*schemas.FEED_COLUMNS)
     relevant = messages_of_persons(retained, touched, extended).transform(cut_lineage)
     stored = {name: store.read(name, schemas.history_schema(name)) for name in FEED_LOADS}
-    rejects = None
-    for name, result in load_all(relevant, extended, stored).items():
+    results = load_all(relevant, extended, stored)
+    for name, result in results.items():
         counts[name] = store.append(
             name, result.rows.join(touched, "person_id", "left_semi"), batch_id, schemas.history_schema(name))
-        rejects = result.rejects if rejects is None else rejects.unionByName(result.rejects)
-    counts["rejects"] = n_rejected + store.append("rejects", rejects, batch_id, REJECTS_SCHEMA)
+    counts["rejects"] = n_rejected + store.append("rejects", reduce(DataFrame.unionByName, rejects_of(results)), batch_id, REJECTS_SCHEMA)
     counts["feed"] = n_landed
     return counts
 
