@@ -54,6 +54,36 @@ def test_runs_can_be_cut_anywhere(spark, monkeypatch):
     assert sum(n for (_, table), n in counts.items() if table in schemas.HISTORY_NAMES) == len(expected)
 
 
+def delivery(number, messages):
+    """The lines of a made-up delivery: (reference, day, admin number, birth date, municipality)."""
+    fields = {f: "" for f in schemas.FEED_COLUMNS}
+    lines = [",".join(schemas.FEED_COLUMNS)]
+    for ref, day, admin_no, birth, municipality in messages:
+        lines.append(",".join(str(v) for v in (fields | {
+            "message_ref": ref, "kind": "W", "message_time": f"201001{day:02}12000000", "new_admin_no": admin_no,
+            "new_citizen_no": admin_no + 100, "new_birth_date": birth, "new_municipality": municipality,
+            "new_registered_date": 20100100 + day}).values()))
+    return [(number, i, line) for i, line in enumerate(lines, 1)]
+
+
+def test_new_deliveries_are_one_batch_but_follow_each_other(spark):
+    # The second delivery comes late, between the two messages of the first; the third repeats a date that then counts anew.
+    lines = [*delivery(1, [(1, 2, 11, 19800101, 5), (2, 6, 11, 19800101, 5)]),
+             *delivery(2, [(3, 4, 11, 19800202, 6), (4, 4, 12, 19900101, 5)]),
+             *delivery(3, [(5, 8, 11, 19800101, 5), (6, 4, 11, 19800202, 6), (7, 9, 12, 19900101, 5)])]
+    frame = spark.createDataFrame(lines, schemas.FEED_CSV_LINES)
+    crosswalk = spark.createDataFrame([], schemas.CROSSWALK)
+    store = new_store(spark)
+    csv_deliveries.process_deliveries(store, frame, crosswalk)
+    found = rows(csv_deliveries.rows_added(store).where("history = 'birth'").selectExpr(
+        "delivery_id", "person_id", "seq", "day(notified_at)"))
+    assert found == [(1, 1, 1, 2), (2, 1, 2, 4), (2, 2, 1, 4), (3, 1, 3, 8)]
+    registered = rows(csv_deliveries.rows_added(store).where("history = 'registration'").selectExpr(
+        "delivery_id", "person_id", "seq", "day(notified_at)"))
+    assert registered == [(1, 1, 1, 2), (1, 1, 2, 6), (2, 1, 3, 4), (2, 2, 1, 4), (3, 1, 4, 8), (3, 2, 2, 9)]
+    assert len(store.committed("birth")) == 1
+
+
 def test_deliveries_follow_the_feed(spark):
     kept = tempfile.mkdtemp(prefix="civreg-store-")
     added = rows(jobs.process_csv_deliveries(spark, folder("sf0.001"), kept))
